@@ -7,8 +7,8 @@ by its parameters, not by the data.
 ``consecutive_index`` gives rows 1, 2, 3... in a total order without funnelling the table through
 one task: rows are range-partitioned on the order, numbered within each partition, and shifted by
 the row counts of the partitions before them. Only one count per partition travels to a
-single-partition window. Range partitioning is deterministic for the same input, so a recomputed
-partition after an executor loss gets the same numbers.
+single-partition window, and the numbered rows are checkpointed before the shift, so a lost
+executor cannot renumber half of them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolake.functions.regions import CALENDAR_CROPS, CALENDAR_REGIONS
+from agrolake.session import checkpoint_root
 
 
 def calendar_grid(
@@ -55,24 +56,53 @@ def price_gaps(market: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def consecutive_index(
-    df: DataFrame, order_by: Sequence[str], name: str = "n", partitions: int | None = None
+    df: DataFrame,
+    order_by: Sequence[str],
+    name: str = "n",
+    group_by: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
-    """``df`` with a column ``name`` = 1-based position in ``order_by`` order (a total order)."""
+    """``df`` with a column ``name`` = 1-based position in ``order_by`` order within its group.
+
+    ``order_by`` must be a total order within each group, and the groups few (topic partitions,
+    say): the table of per-task starting offsets has one row per task and group.
+
+    Rows are range-partitioned on ``group_by + order_by`` and sorted within each task; a row's
+    place in its task is read from ``monotonically_increasing_id`` (task id in the upper bits,
+    row number in the lower 33). The numbered rows are checkpointed to the shared checkpoint
+    folder, so the offsets and the rows they are added to come from one materialisation.
+    """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *order_by).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_by))
+    groups = list(group_by)
+    ranged = df.repartitionByRange(parts, *groups, *order_by).sortWithinPartitions(
+        *groups, *order_by
+    )
+    pid = F.spark_partition_id().cast("long")
+    local = (
+        ranged.withColumn("__pid", pid)
+        .withColumn("__idx", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
+        .checkpoint(eager=True)
+    )
+    starts = local.groupBy("__pid", *groups).agg(
+        F.count(F.lit(1)).alias("__rows"), F.min("__idx").alias("__first")
+    )
+    before = (
+        Window.partitionBy(*groups).orderBy("__pid")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__rows"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "__pid", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset")
+    offsets = starts.select(
+        "__pid",
+        *groups,
+        "__first",
+        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
     )
+    position = F.col("__offset") + F.col("__idx") - F.col("__first") + 1
     return (
-        local.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
-        .drop("__pid", "__local", "__offset")
+        local.join(F.broadcast(offsets), ["__pid", *groups])
+        .withColumn(name, position.cast("bigint"))
+        .drop("__pid", "__idx", "__first", "__offset")
     )
 
 

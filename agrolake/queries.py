@@ -24,7 +24,8 @@ from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality
 from agrolake.session import pin_utc, work_dir
 from agrolake.sources import field_log, topic
-from agrolake.sources.lake import read_table
+from agrolake.sources.lake import read_table, table_path
+from agrolake.streaming import alerts as streams
 
 LOAD_MARK = date(2025, 9, 30)
 LOAD_RUN_TS = datetime(2026, 1, 2, 2, 0, 0, tzinfo=timezone.utc)
@@ -137,26 +138,60 @@ def farm_plot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def _check(name: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        farm, market = _farm_market(spark, data_dir)
-        return quality.single_check(name, farm, market, QUALITY_TODAY)
+def _check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    farm, market = _farm_market(spark, data_dir)
+    return quality.single_check(name, farm, market, QUALITY_TODAY)
+
+
+def farm_null_critical_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Farm rows missing a plot, region, crop or date."""
+    return _check(spark, data_dir, "farm_null_critical_fields")
+
+
+def market_null_critical_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Market rows missing a region, crop or date."""
+    return _check(spark, data_dir, "market_null_critical_fields")
+
+
+def farm_duplicate_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: (plot, day) keys carried by more than one farm row."""
+    return _check(spark, data_dir, "farm_duplicate_business_key")
+
+
+def market_duplicate_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: (region, crop, day) keys carried by more than one market row."""
+    return _check(spark, data_dir, "market_duplicate_business_key")
+
+
+def farm_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Farm rows with a negative quantity, cost or revenue."""
+    return _check(spark, data_dir, "farm_negative_values")
+
+
+def market_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Market rows with a negative price, quantity, cost or revenue."""
+    return _check(spark, data_dir, "market_negative_values")
+
+
+def farm_scores_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Farm rows whose scores leave their scales."""
+    return _check(spark, data_dir, "farm_scores_out_of_range")
+
+
+def market_indices_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Market rows whose shortage or volatility index leaves [0, 5]."""
+    return _check(spark, data_dir, "market_indices_out_of_range")
+
 
-    run.__name__ = name
-    run.__doc__ = f"Quality check {name}: one row with its failed row count."
-    return run
+def price_kg_tonne_inconsistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Market rows whose tonne price departs from 1000 x the kilogram price."""
+    return _check(spark, data_dir, "price_kg_tonne_inconsistency")
 
 
-farm_null_critical_fields = _check("farm_null_critical_fields")
-market_null_critical_fields = _check("market_null_critical_fields")
-farm_duplicate_business_key = _check("farm_duplicate_business_key")
-market_duplicate_business_key = _check("market_duplicate_business_key")
-farm_negative_values = _check("farm_negative_values")
-market_negative_values = _check("market_negative_values")
-farm_scores_out_of_range = _check("farm_scores_out_of_range")
-market_indices_out_of_range = _check("market_indices_out_of_range")
-price_kg_tonne_inconsistency = _check("price_kg_tonne_inconsistency")
-farm_market_join_coverage_yesterday = _check("farm_market_join_coverage_yesterday")
+def farm_market_join_coverage_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: Yesterday's farm rows without a matching market row."""
+    return _check(spark, data_dir, "farm_market_join_coverage_yesterday")
+
 
 
 def _quality(spark: SparkSession, data_dir: str):
@@ -410,3 +445,46 @@ def field_detector_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_alerts_by_region_culture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field alert counts per region, crop and reason, beside the events behind them."""
     return field_events.alerts_by_region_culture(_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+
+def _sensor_stream(spark: SparkSession, data_dir: str) -> streams.StreamLayout:
+    pin_utc(spark)
+    layout = streams.StreamLayout(work_dir(spark, "sensor-stream"))
+    source = streams.sensor_source(spark, table_path(data_dir, "sensor_raw"))
+    streams.run_to_end(streams.sensor_alert_stream(spark, source, layout))
+    return layout
+
+
+def _field_stream(spark: SparkSession, data_dir: str) -> streams.StreamLayout:
+    pin_utc(spark)
+    layout = streams.StreamLayout(work_dir(spark, "field-stream"))
+    source = streams.field_source(spark, table_path(data_dir, "field_raw_lines"))
+    streams.run_to_end(streams.field_alert_stream(spark, source, layout))
+    return layout
+
+
+def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming sensor job run over the whole topic; returns the alerts it published."""
+    layout = _sensor_stream(spark, data_dir)
+    return streams.alerts(spark, layout, streams.SENSOR_ALERT_TOPIC)
+
+
+def sensor_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sensor topic as archived by the streaming job, read back with its files."""
+    return streams.raw_archive(spark, _sensor_stream(spark, data_dir))
+
+
+def field_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming field job run over the landed log; returns the alerts it published."""
+    layout = _field_stream(spark, data_dir)
+    return streams.alerts(spark, layout, streams.FIELD_ALERT_TOPIC).select(
+        "source_topic", "detected_at", "reasons", "payload"
+    )
+
+
+def field_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw field topic as archived by the streaming job, read back with its files."""
+    return streams.raw_archive(spark, _field_stream(spark, data_dir))

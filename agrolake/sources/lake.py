@@ -49,13 +49,27 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def read_layer_if_exists(
-    spark: SparkSession, path: str, schema: StructType | None = None
+def read_if_exists(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    schema: StructType | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame | None:
-    """The stored layer at ``path``, or None when nothing has been written there yet."""
+    """The dataset at ``path`` in format ``fmt``, or None when nothing was written there yet."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return read_layer(spark, path, schema)
+        return reader.load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
+
+
+def read_layer_if_exists(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame | None:
+    """The stored Parquet layer at ``path``, or None when nothing has been written there yet."""
+    return read_if_exists(spark, path, "parquet", schema)
