@@ -45,6 +45,15 @@ _JSON_OPTIONS = {
 }
 
 
+# Leading or trailing white space of any kind (spaces, tabs, line breaks, Unicode spaces).
+SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
+
+
+def strip_space(text: Column) -> Column:
+    """``text`` without surrounding white space; ``trim`` alone removes only spaces."""
+    return F.regexp_replace(text, SURROUNDING_SPACE, "")
+
+
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` (already trimmed) is exactly one JSON value with nothing after it."""
     wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
@@ -76,7 +85,7 @@ def decode_objects(
     be pushed below it, which would copy the parse into the filter and run it twice per row.
     """
     keep = [F.col(c) for c in df.columns]
-    text = df.select(*keep, F.trim(F.col(text_col)).alias("__text"))
+    text = df.select(*keep, strip_space(F.col(text_col)).alias("__text"))
     parsed = text.select(
         *keep,
         F.col("__text").startswith("{").alias("__object"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.operators import calendar, field_events, history, increments, kpi, quality
-from agrolake.operators import readings, territory
+from agrolake.operators import classifier, readings, territory
 from agrolake.plans import historical
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality
@@ -36,6 +36,7 @@ SENSOR_PEEK = 100
 SENSOR_DETECTOR_READ = 150
 FIELD_DETECTOR_READ = 120
 FIELD_TAIL = 50
+FAULT_HOLDOUT_FROM = datetime(2025, 11, 1, tzinfo=timezone.utc)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -388,6 +389,12 @@ def sensor_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.quantiles_by_region(_sensor_valid(spark, data_dir))
 
 
+def sensor_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault flags predicted for readings from November 2025 on, learnt from earlier readings."""
+    distinct = readings.distinct_readings(_sensor_valid(spark, data_dir))
+    return classifier.holdout_predictions(distinct, FAULT_HOLDOUT_FROM)
+
+
 # ---------------------------------------------------------------- field log
 
 

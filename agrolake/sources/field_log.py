@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.functions.json import decode_objects
+from agrolake.functions.json import decode_objects, strip_space
 
 # Declared fields of a field event and their JSON kinds.
 FIELD_EVENT_FIELDS = (
@@ -61,7 +61,7 @@ def log_pieces(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         (F.col("__pos") + 1).cast("int").alias("piece_no"),
-        F.trim(F.col("__raw")).alias("text"),
+        strip_space(F.col("__raw")).alias("text"),
     ).where(F.col("text") != "")
 
 
