@@ -83,22 +83,26 @@ def load_audit(
     )
 
 
-def late_rows(farm: DataFrame, load_hour_utc: int = LOAD_HOUR_UTC) -> DataFrame:
-    """Farm rows a strict-mark nightly load misses: created after the load that took their date.
+def late_rows(
+    rows: DataFrame,
+    date_col: str = "date_obs",
+    keep: tuple[str, ...] = ("id", "parcelle_id"),
+    load_hour_utc: int = LOAD_HOUR_UTC,
+) -> DataFrame:
+    """Rows a strict-mark nightly load misses: created after the load that took their date.
 
     The load of date ``d`` runs on ``d + 1`` at ``load_hour_utc`` UTC; ``days_late`` counts days
     from ``d + 1`` to the UTC date the row was created.
     """
-    next_day = F.date_add(F.col("date_obs"), 1)
+    next_day = F.date_add(F.col(date_col), 1)
     cutoff = F.to_timestamp(next_day) + F.make_interval(hours=F.lit(load_hour_utc))
-    return farm.where(
-        F.col("date_obs").isNotNull()
+    return rows.where(
+        F.col(date_col).isNotNull()
         & F.col("created_at").isNotNull()
         & (F.col("created_at") > cutoff)
     ).select(
-        "id",
-        "parcelle_id",
-        "date_obs",
+        *keep,
+        date_col,
         "created_at",
         F.datediff(F.to_date(F.col("created_at")), next_day).cast("int").alias("days_late"),
     )

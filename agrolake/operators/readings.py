@@ -64,6 +64,25 @@ def evapotranspiration(valid: DataFrame) -> DataFrame:
     )
 
 
+def stress_mismatches(valid: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Readings whose sent evapotranspiration or stress index departs from the recomputed one.
+
+    A difference of ``tolerance`` or less is a rounding difference, not a mismatch; a value that
+    is sent while the recomputation is impossible (or the reverse) is a mismatch.
+    """
+    recomputed = evapotranspiration(valid)
+
+    def differs(sent: str, calc: str):
+        gap = F.abs(F.col(sent) - F.col(calc))
+        one_missing = F.col(sent).isNull() != F.col(calc).isNull()
+        return F.coalesce(gap > tolerance + 1e-9, one_missing)
+
+    return recomputed.where(
+        differs("evapotranspiration_sent", "evapotranspiration_calc")
+        | differs("stress_sent", "stress_calc")
+    )
+
+
 def distinct_readings(valid: DataFrame) -> DataFrame:
     """One row per non-NULL sequence; when re-polls differ, one of them stands."""
     return valid.where(F.col("sequence").isNotNull()).dropDuplicates(["sequence"])

@@ -117,6 +117,15 @@ def late_farm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return increments.late_rows(_read(spark, data_dir, "daily_farm_performance"))
 
 
+def late_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market rows that arrived after the nightly load of their date had run."""
+    return increments.late_rows(
+        _read(spark, data_dir, "daily_market_prices"),
+        date_col="date_prix",
+        keep=("id", "region", "culture"),
+    )
+
+
 def unmatched_farm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every farm row without a market row of the same region, crop and day."""
     farm, market = _farm_market(spark, data_dir)
@@ -340,6 +349,11 @@ def sensor_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.evapotranspiration(_sensor_valid(spark, data_dir))
 
 
+def sensor_stress_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose sent evapotranspiration or stress index disagrees with the formula."""
+    return readings.stress_mismatches(_sensor_valid(spark, data_dir))
+
+
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest sensor reading."""
     return readings.latest_reading(_sensor_valid(spark, data_dir))
