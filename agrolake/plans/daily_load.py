@@ -4,8 +4,8 @@ Stores, all under one root:
 
 * ``kpi_daily``   unrounded KPI rows partitioned by ``date_obs``. A run replaces exactly the
   date partitions it recomputes, so a retry rewrites the same files instead of adding copies.
-* ``kpi_table``   rounded rows with one row per business key; a run appends only keys that are
-  not stored yet.
+* ``kpi_table``   rounded rows with one row per business key, in ``date_obs`` folders; a run
+  appends only keys that are not stored yet, reading back only the dates it loads.
 * ``summaries``   one CSV per run, in a folder named by the UTC run time.
 * ``mark``        the date high-water mark, written last: a run that fails before the end
   leaves the mark where it was and its rerun recomputes the same dates.
@@ -26,8 +26,8 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 
 from agrolake.operators import increments, kpi
 from agrolake.plans.quality_job import quality_run
-from agrolake.schemas import KPI_ROW
-from agrolake.sinks.lake import append_rows, replace_partitions, write_layer
+from agrolake.schemas import KPI_ROW, KPI_TABLE_ROW
+from agrolake.sinks.lake import append_partitions, replace_partitions, write_layer
 from agrolake.sources.lake import read_layer_if_exists
 
 MARK_SCHEMA = StructType(
@@ -156,10 +156,11 @@ def daily_kpi_load(
     loaded = increments.increment(stored, "date_obs", effective)
 
     candidates = kpi.kpi_table_rows(loaded)
-    table = read_layer_if_exists(spark, store.table)
+    table = read_layer_if_exists(spark, store.table, KPI_TABLE_ROW)
     if table is not None:
-        candidates = kpi.new_table_rows(candidates, table)
-    append_rows(candidates, store.table)
+        stored_keys = increments.increment(table, "date_obs", effective)
+        candidates = kpi.new_table_rows(candidates, stored_keys)
+    append_partitions(candidates, store.table, ["date_obs"])
 
     summary_path = store.summary_dir(run_ts)
     (

@@ -22,6 +22,7 @@ from agrolake.operators import classifier, readings, territory
 from agrolake.plans import historical
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality
+from agrolake.schemas import KPI_TABLE_ROW
 from agrolake.session import pin_utc, work_dir
 from agrolake.sources import field_log, topic
 from agrolake.sources.lake import read_table, table_path
@@ -92,7 +93,7 @@ def daily_kpi_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     result, store = _load(spark, data_dir)
     if result.status != "loaded":
         return kpi.kpi_table_rows(_all_kpi_rows(spark, data_dir).limit(0))
-    return read_layer(spark, store.table)
+    return read_layer(spark, store.table, KPI_TABLE_ROW).select(*KPI_TABLE_ROW.names)
 
 
 def daily_kpi_lookback_reload(spark: SparkSession, data_dir: str) -> DataFrame:

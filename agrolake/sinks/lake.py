@@ -49,3 +49,8 @@ def replace_partitions(
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to the dataset at ``path``."""
     df.write.mode("append").parquet(path)
+
+
+def append_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Add rows to the dataset at ``path`` in folders by ``by``, so readers can prune them."""
+    df.write.mode("append").partitionBy(*by).parquet(path)
