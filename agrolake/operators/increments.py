@@ -8,7 +8,7 @@ them and the look-back reload in the daily plan recomputes whole recent dates to
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +113,3 @@ def lookback_mark(mark: date | None, days: int) -> date | None:
     if mark is None:
         return None
     return mark - timedelta(days=days)
-
-
-def run_day(run_ts: datetime) -> date:
-    return run_ts.date()

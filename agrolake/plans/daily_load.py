@@ -27,7 +27,12 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 from agrolake.operators import increments, kpi
 from agrolake.plans.quality_job import quality_run
 from agrolake.schemas import KPI_ROW, KPI_TABLE_ROW
-from agrolake.sinks.lake import append_partitions, replace_partitions, write_layer
+from agrolake.sinks.lake import (
+    append_partitions,
+    replace_partitions,
+    write_layer,
+    write_summary_csv,
+)
 from agrolake.sources.lake import read_layer_if_exists
 
 MARK_SCHEMA = StructType(
@@ -163,13 +168,7 @@ def daily_kpi_load(
     append_partitions(candidates, store.table, ["date_obs"])
 
     summary_path = store.summary_dir(run_ts)
-    (
-        kpi.sorted_summary(kpi.daily_summary(loaded))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .csv(summary_path)
-    )
+    write_summary_csv(kpi.sorted_summary(kpi.daily_summary(loaded)), summary_path)
 
     loaded_max = increments.high_water_mark(loaded).first()["watermark"]
     candidates_marks = [m for m in (mark_before, loaded_max) if m is not None]

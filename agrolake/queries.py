@@ -25,7 +25,7 @@ from agrolake.plans.quality_job import quality_run as run_quality
 from agrolake.schemas import KPI_TABLE_ROW
 from agrolake.session import pin_utc, work_dir
 from agrolake.sources import field_log, topic
-from agrolake.sources.lake import read_table, table_path
+from agrolake.sources.lake import read_layer, read_table, table_path
 from agrolake.streaming import alerts as streams
 
 LOAD_MARK = date(2025, 9, 30)
@@ -88,8 +88,6 @@ def daily_kpi_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpi_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the nightly load appended to the KPI table: rounded, one per business key."""
-    from agrolake.sources.lake import read_layer
-
     result, store = _load(spark, data_dir)
     if result.status != "loaded":
         return kpi.kpi_table_rows(_all_kpi_rows(spark, data_dir).limit(0))

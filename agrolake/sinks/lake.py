@@ -54,3 +54,12 @@ def append_rows(df: DataFrame, path: str) -> None:
 def append_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Add rows to the dataset at ``path`` in folders by ``by``, so readers can prune them."""
     df.write.mode("append").partitionBy(*by).parquet(path)
+
+
+def write_summary_csv(summary: DataFrame, folder: str) -> None:
+    """Write a small, already ordered report as one CSV file with a header.
+
+    ``coalesce(1)`` keeps the order and puts everything in one task, so this is only for reports
+    whose size is bounded (the daily summary has one row per day, region, crop and priority).
+    """
+    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(folder)

@@ -13,7 +13,7 @@ through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrolake.functions.json import decode_objects, strip_space
@@ -81,13 +81,19 @@ def rejected_pieces(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("valid")).select("file_name", "line_no", "piece_no", "text")
 
 
-def last_pieces(pieces: DataFrame, n: int = 50) -> DataFrame:
-    """The last ``n`` pieces of each file in (line_no, piece_no) order, taken before decoding."""
-    from pyspark.sql import Window
+def last_pieces(pieces: DataFrame, n: int = 50, from_beginning: bool = False) -> DataFrame:
+    """The last (or first) ``n`` pieces of each file in (line_no, piece_no) order, taken before
+    decoding, so invalid pieces use up the quota; none when ``n`` <= 0.
 
+    The per-file window is planned with a per-task ``WindowGroupLimit``, so at most ``n`` pieces
+    per file and task are shuffled, however large a file is.
+    """
     if n <= 0:
         return pieces.limit(0)
-    order = Window.partitionBy("file_name").orderBy(F.desc("line_no"), F.desc("piece_no"))
+    if from_beginning:
+        order = Window.partitionBy("file_name").orderBy("line_no", "piece_no")
+    else:
+        order = Window.partitionBy("file_name").orderBy(F.desc("line_no"), F.desc("piece_no"))
     return (
         pieces.withColumn("__rank", F.row_number().over(order))
         .where(F.col("__rank") <= n)

@@ -11,6 +11,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agrolake import schemas
@@ -73,3 +74,16 @@ def read_layer_if_exists(
 ) -> DataFrame | None:
     """The stored Parquet layer at ``path``, or None when nothing has been written there yet."""
     return read_if_exists(spark, path, "parquet", schema)
+
+
+def read_documents(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """Landed JSON documents, one row per file: ``file_name`` and the whole text as ``body``.
+
+    Each document is read whole (it is one JSON object), so documents must fit a task; this is
+    for small keyed documents such as the climate document, not for logs.
+    """
+    return (
+        spark.read.option("pathGlobFilter", pattern)
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    )

@@ -131,3 +131,12 @@ def valid_readings(decoded: DataFrame) -> DataFrame:
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """Messages that are not valid readings, with coordinates and the original text."""
     return decoded.where(~F.col("valid")).select("topic", "partition", "offset", "value")
+
+
+def stamp_ingestion(readings: DataFrame, now=None) -> DataFrame:
+    """Add ``ingested_at``, the UTC time the reading was taken in (``now`` or the current time).
+
+    Only bulk producers stamp readings, so downstream decoders treat the field as optional.
+    """
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    return readings.withColumn("ingested_at", stamp)

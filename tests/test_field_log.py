@@ -87,3 +87,10 @@ def test_alerts_by_region_culture_counts_events_beside_alerts(spark):
         (None, "riz", "stress_hydrique_potentiel"): (1, 1),
     }
     assert events.where(F.col("region").isNull()).count() == 1
+
+
+def test_first_pieces_from_the_beginning(spark):
+    lines = _lines(spark, [("f", 1, "[1]"), ("f", 2, EVENT_A), ("f", 3, EVENT_B), ("g", 1, EVENT_B)])
+    head = field_log.last_pieces(field_log.log_pieces(lines), 2, from_beginning=True)
+    events = field_log.valid_events(field_log.decode_pieces(head)).orderBy("file_name", "line_no")
+    assert [(e["file_name"], e["line_no"]) for e in events.collect()] == [("f", 2), ("g", 1)]

@@ -34,3 +34,38 @@ def test_tables_are_read_with_their_declared_schema(spark, odd):
         df = read_table(spark, odd, name)
         assert df.count() >= 0
         assert os.path.exists(os.path.join(odd, f"{name}.parquet"))
+
+
+def test_landed_climate_document_gives_the_same_rows_as_the_table(spark, odd, tmp_path):
+    from agrolake.sources.lake import read_documents
+
+    body = read_table(spark, odd, "climate_documents").first()["body"]
+    folder = tmp_path / "climate"
+    folder.mkdir()
+    (folder / "climate.json").write_text(body, encoding="utf-8")
+    docs = read_documents(spark, str(folder))
+    assert docs.count() == 1
+    from_files = history.climate_rows(docs)
+    from_table = history.climate_rows(read_table(spark, odd, "climate_documents"))
+    assert _rows(from_files.collect(), 9) == _rows(from_table.collect(), 9)
+
+
+def test_summary_csv_is_one_file_with_a_header(spark, tmp_path):
+    from agrolake.sinks.lake import write_summary_csv
+
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(50)], "n int, region string").orderBy("n")
+    write_summary_csv(df, str(tmp_path / "summary"))
+    files = [p for p in (tmp_path / "summary").iterdir() if p.suffix == ".csv"]
+    assert len(files) == 1
+    lines = files[0].read_text(encoding="utf-8").splitlines()
+    assert lines[0] == "n,region" and lines[1] == "0,r0" and len(lines) == 51
+
+
+def test_ingestion_stamp(spark):
+    from datetime import datetime, timezone
+
+    from agrolake.sources.topic import stamp_ingestion
+
+    df = spark.createDataFrame([(1,)], "sequence bigint")
+    now = datetime(2025, 1, 1, 12, tzinfo=timezone.utc)
+    assert stamp_ingestion(df, now).first()["ingested_at"] == datetime(2025, 1, 1, 12)
