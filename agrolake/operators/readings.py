@@ -83,9 +83,18 @@ def stress_mismatches(valid: DataFrame, tolerance: float = 0.01) -> DataFrame:
     )
 
 
-def distinct_readings(valid: DataFrame) -> DataFrame:
-    """One row per non-NULL sequence; when re-polls differ, one of them stands."""
-    return valid.where(F.col("sequence").isNotNull()).dropDuplicates(["sequence"])
+RULE_INPUTS = ["temperature_air", "humidite_sol", "indice_stress_hydrique", "ph_sol"]
+
+
+def distinct_readings(valid: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL sequence; when re-polls differ, one of them stands.
+
+    ``columns`` narrows the rows to what the caller needs before the shuffle on ``sequence``.
+    """
+    rows = valid.where(F.col("sequence").isNotNull())
+    if columns is not None:
+        rows = rows.select("sequence", *[c for c in columns if c != "sequence"])
+    return rows.dropDuplicates(["sequence"])
 
 
 def _allow_group_limit(spark, k: int) -> None:
@@ -155,7 +164,7 @@ def sensor_stats(valid: DataFrame, max_history: int = HISTORY_SIZE) -> DataFrame
 
 def label_vs_rules(valid: DataFrame) -> DataFrame:
     """Per region: readings, fault-labelled, rule-flagged and where the two disagree."""
-    readings = with_reasons(distinct_readings(valid))
+    readings = with_reasons(distinct_readings(valid, ["region", "is_anomaly", *RULE_INPUTS]))
     labelled = F.coalesce(F.col("is_anomaly"), F.lit(False))
     flagged_col = F.size("reasons") > 0
     return readings.groupBy("region").agg(
@@ -180,7 +189,7 @@ def alerts_by_region_day(valid: DataFrame) -> DataFrame:
 
 def quantiles_by_region(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of air temperature and soil moisture per region."""
-    readings = distinct_readings(valid)
+    readings = distinct_readings(valid, ["region", "temperature_air", "humidite_sol"])
     temp = F.percentile_approx("temperature_air", [0.5, 0.9], accuracy)
     soil = F.percentile_approx("humidite_sol", [0.5, 0.9], accuracy)
     agg = readings.groupBy("region").agg(

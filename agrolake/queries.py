@@ -22,6 +22,7 @@ from agrolake.operators import classifier, readings, territory
 from agrolake.plans import historical
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality
+from agrolake import schemas
 from agrolake.schemas import KPI_TABLE_ROW
 from agrolake.session import pin_utc, work_dir
 from agrolake.sources import field_log, topic
@@ -404,7 +405,8 @@ def sensor_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault flags predicted for readings from November 2025 on, learnt from earlier readings."""
-    distinct = readings.distinct_readings(_sensor_valid(spark, data_dir))
+    columns = ["reading_ts", "is_anomaly", *schemas.SENSOR_MEASURES]
+    distinct = readings.distinct_readings(_sensor_valid(spark, data_dir), columns)
     return classifier.holdout_predictions(distinct, FAULT_HOLDOUT_FROM)
 
 
