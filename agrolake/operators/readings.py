@@ -97,6 +97,24 @@ def distinct_readings(valid: DataFrame, columns: list[str] | None = None) -> Dat
     return rows.dropDuplicates(["sequence"])
 
 
+def repolls(valid: DataFrame) -> DataFrame:
+    """Sequences the device served more than once: poll count and first and last broker time.
+
+    A grouped count with map-side partial aggregation; a sequence polled many times still
+    collapses to one partial row per task before the shuffle.
+    """
+    return (
+        valid.where(F.col("sequence").isNotNull())
+        .groupBy("sequence")
+        .agg(
+            F.count(F.lit(1)).alias("polls"),
+            F.min("broker_ts").alias("first_broker_ts"),
+            F.max("broker_ts").alias("last_broker_ts"),
+        )
+        .where(F.col("polls") > 1)
+    )
+
+
 def _allow_group_limit(spark, k: int) -> None:
     current = int(spark.conf.get(_GROUP_LIMIT_CONF, "1000"))
     if current < k:

@@ -354,6 +354,11 @@ def sensor_stress_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.stress_mismatches(_sensor_valid(spark, data_dir))
 
 
+def sensor_repolls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings the device served more than once, with poll counts and broker times."""
+    return readings.repolls(_sensor_valid(spark, data_dir))
+
+
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest sensor reading."""
     return readings.latest_reading(_sensor_valid(spark, data_dir))

@@ -82,3 +82,11 @@ def test_label_vs_rules_per_region(spark, odd):
             assert row[col] == totals[(region, col)], (region, col)
         assert row["label_only"] + row["both"] == row["labelled"]
         assert row["rules_only"] + row["both"] == row["flagged"]
+
+
+def test_repolls(spark, odd):
+    raw, _, valid = _messages(spark, odd)
+    polls = Counter(o["sequence"] for o in valid if o.get("sequence") is not None)
+    decoded = topic.valid_readings(topic.decode_sensor_messages(raw))
+    got = {r["sequence"]: r["polls"] for r in readings.repolls(decoded).collect()}
+    assert got == {seq: n for seq, n in polls.items() if n > 1}
