@@ -77,6 +77,18 @@ GOLD_COLUMNS = [
 ]
 
 
+def union_crops(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of several wide or bronze crop frames, matched by column name; repeats kept.
+
+    Frames read from differently laid-out sources (a CSV folder, a landed table) may lack some
+    yearly columns; those come out NULL.
+    """
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def crop_of_file(file_name_col):
     """The crop named by a crop file: the file name up to its first ``-``."""
     return F.substring_index(file_name_col, "-", 1)

@@ -90,3 +90,34 @@ def test_repolls(spark, odd):
     decoded = topic.valid_readings(topic.decode_sensor_messages(raw))
     got = {r["sequence"]: r["polls"] for r in readings.repolls(decoded).collect()}
     assert got == {seq: n for seq, n in polls.items() if n > 1}
+
+
+def test_evapotranspiration_and_mismatches_follow_the_formula(spark, odd):
+    raw, _, valid = _messages(spark, odd)
+    decoded = topic.valid_readings(topic.decode_sensor_messages(raw))
+    got = {(r["partition"], r["offset"]): r for r in readings.evapotranspiration(decoded).collect()}
+    coordinates = [
+        (r["partition"], r["offset"]) for r in raw.collect() if sensor_valid(r["value"])
+    ]
+    mismatched = set()
+    for key, o in zip(coordinates, valid):
+        t, solar, rain = o.get("temperature_air"), o.get("rayonnement_solaire"), o.get("pluviometrie")
+        row = got[key]
+        if t is None or solar is None:
+            assert row["evapotranspiration_calc"] is None and row["stress_calc"] is None
+            et, stress = None, None
+        else:
+            et = t * 0.1 + solar * 0.05
+            assert abs(row["evapotranspiration_calc"] - et) <= 0.005 + 1e-9
+            if rain is None:
+                assert row["stress_calc"] is None
+                stress = None
+            else:
+                stress = max(0.0, (row["evapotranspiration_calc"] - rain) / 10)
+                assert abs(row["stress_calc"] - stress) <= 0.005 + 1e-9
+        for sent, calc in ((o.get("evapotranspiration"), row["evapotranspiration_calc"]),
+                           (o.get("indice_stress_hydrique"), row["stress_calc"])):
+            if (sent is None) != (calc is None) or (sent is not None and abs(sent - calc) > 0.01 + 1e-9):
+                mismatched.add(key)
+    flagged = {(r["partition"], r["offset"]) for r in readings.stress_mismatches(decoded).collect()}
+    assert flagged == mismatched
