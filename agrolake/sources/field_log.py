@@ -6,8 +6,9 @@ so a file with a single line that holds that sequence is split at each one. Ever
 one piece. Pieces are trimmed and empty ones are dropped; ``piece_no`` numbers the pieces of a line
 from 1.
 
-Which files have a single line is found with a per-file count (map-side partial aggregation, then a
-join on ``file_name``), not with a window over each file, so a very large file is never funnelled
+A file has a single line when all its rows carry one line number (copies of a line written twice
+count once). That is found with a per-file min and max (map-side partial aggregation, then a join
+on ``file_name``), not with a window over each file, so a very large file is never funnelled
 through one task.
 """
 
@@ -45,8 +46,8 @@ def log_pieces(lines: DataFrame) -> DataFrame:
     """Non-empty trimmed pieces: ``file_name, line_no, piece_no, text``."""
     single_line_files = (
         lines.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("__lines"))
-        .where(F.col("__lines") == 1)
+        .agg(F.min("line_no").alias("__first"), F.max("line_no").alias("__last"))
+        .where(F.col("__first") == F.col("__last"))
         .select("file_name", F.lit(True).alias("__single"))
     )
     flagged = lines.join(single_line_files, "file_name", "left")

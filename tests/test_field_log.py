@@ -94,3 +94,10 @@ def test_first_pieces_from_the_beginning(spark):
     head = field_log.last_pieces(field_log.log_pieces(lines), 2, from_beginning=True)
     events = field_log.valid_events(field_log.decode_pieces(head)).orderBy("file_name", "line_no")
     assert [(e["file_name"], e["line_no"]) for e in events.collect()] == [("f", 2), ("g", 1)]
+
+
+def test_a_legacy_line_written_twice_is_still_split(spark):
+    legacy = EVENT_A + "\\n" + EVENT_B
+    lines = _lines(spark, [("legacy.ndjson", 1, legacy), ("legacy.ndjson", 1, legacy)])
+    events = field_log.valid_events(field_log.decode_pieces(field_log.log_pieces(lines)))
+    assert sorted(e["event_id"] for e in events.collect()) == ["a", "a", "b", "b"]
