@@ -129,3 +129,31 @@ def test_quality_run_passes_on_clean_rows_and_never_blocks_on_warnings(spark, ta
         datetime(2026, 1, 3, 1, 30, tzinfo=timezone.utc), date(2025, 7, 1),
     )
     assert run.failures == []
+
+
+def test_rerun_after_a_failure_between_sinks_adds_no_duplicate(spark, tables, tmp_path, monkeypatch):
+    import agrolake.plans.daily_load as plan
+
+    farm, market = tables
+    store = _store(tmp_path)
+    real_summary = plan.write_summary_csv
+
+    def failing_summary(*args, **kwargs):
+        raise RuntimeError("summary sink unavailable")
+
+    monkeypatch.setattr(plan, "write_summary_csv", failing_summary)
+    with pytest.raises(RuntimeError):
+        daily_kpi_load(spark, farm, market, store, RUN_2, mark=date(2025, 9, 30), quality_gate=False)
+    assert read_dataset(spark, store) is not None
+    partial_rows = read_dataset(spark, store).count()
+    partial_table = read_layer(spark, store.table).count()
+    from agrolake.sources.lake import read_layer_if_exists
+
+    assert read_layer_if_exists(spark, store.mark) is None
+
+    monkeypatch.setattr(plan, "write_summary_csv", real_summary)
+    result = daily_kpi_load(spark, farm, market, store, RUN_2, mark=date(2025, 9, 30), quality_gate=False)
+    assert result.status == "loaded"
+    assert read_dataset(spark, store).count() == partial_rows
+    assert read_layer(spark, store.table).count() == partial_table
+    assert read_layer_if_exists(spark, store.mark) is not None
