@@ -26,7 +26,7 @@ def _repeated_value_rows(regions: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _reference_checks(table: DataFrame, regions: DataFrame, table_name: str) -> DataFrame:
+def _foreign_key_and_year_counts(table: DataFrame, regions: DataFrame, table_name: str) -> DataFrame:
     known = F.broadcast(regions.select(F.col("id").alias("__known_id")).distinct())
     flagged = table.join(known, table["region_id"] == known["__known_id"], "left")
     counts = flagged.agg(
@@ -53,8 +53,8 @@ def constraint_violations(
         _repeated_value_rows(regions, "code_region").select(
             F.lit("regions").alias("table_name"), F.lit("code_region_unique").alias("rule"), "violations"
         ),
-        _reference_checks(infrastructures, regions, "infrastructures"),
-        _reference_checks(subsidies, regions, "subventions_agricoles"),
+        _foreign_key_and_year_counts(infrastructures, regions, "infrastructures"),
+        _foreign_key_and_year_counts(subsidies, regions, "subventions_agricoles"),
     ]
     out = parts[0]
     for part in parts[1:]:
