@@ -29,6 +29,10 @@ def test_matches_reference_sql(spark, sf001, name):
         "daily_kpi_table_rows",
         "market_price_gaps",
         "late_farm_rows",
+        "sensor_messages_decode",
+        "sensor_message_rejects",
+        "sensor_evapotranspiration",
+        "sensor_alerts_by_region_day",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
