@@ -33,6 +33,8 @@ def test_matches_reference_sql(spark, sf001, name):
         "sensor_message_rejects",
         "sensor_evapotranspiration",
         "sensor_alerts_by_region_day",
+        "field_log_events",
+        "field_alerts_by_region_culture",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
