@@ -30,6 +30,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ PHRASE = 8
 SPAN = WINDOW - PHRASE + 1
 #: Documents are hashed in slices of about this many bytes, which bounds the tables of powers.
 SLICE = 1 << 20
+#: Text whose phrases are worked out together when the corpus is scanned.
+PASS_BYTES = 8 << 20
 
 _U = np.uint64
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so each has an inverse modulo 2**64
@@ -181,9 +184,19 @@ WINDOWS = pa.schema(
 CUTS = pa.schema([("block", pa.int32()), ("at", pa.binary())])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that their texts have about ``PASS_BYTES``, or are one long text."""
+    for batch in batches:
+        sizes = np.asarray(pc.binary_length(batch.column("text")).fill_null(0), dtype=np.int64)
+        part = np.cumsum(sizes) // PASS_BYTES
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for a, b in zip(edges[:-1], edges[1:]):
+            yield batch.slice(a, b - a)
+
+
 def _phrases_of(n_blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             words = Words(batch.column("text"))
             _, at, phrases = words.window_phrases()
             at = np.unique(at)
