@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal numeral: optional minus sign, digits, optionally a point and more digits.
-PLAIN_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal numeral: optional minus sign, digits, optionally a point and more digits. The
+# last group demands the very end of the text; ``$`` would also match before a final line break.
+PLAIN_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?(?![\s\S])"
 
 
 def plain_number(text: Column) -> Column:

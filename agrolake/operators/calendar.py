@@ -46,7 +46,7 @@ def price_gaps(market: DataFrame, grid: DataFrame) -> DataFrame:
         F.col("region").alias("__m_region"),
         F.col("culture").alias("__m_culture"),
         F.col("date_prix").alias("__m_date"),
-    )
+    ).distinct()
     cond = (
         (grid["region"] == cells["__m_region"])
         & (grid["culture"] == cells["__m_culture"])
@@ -98,11 +98,15 @@ def consecutive_index(
         "__first",
         F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
     )
-    position = F.col("__offset") + F.col("__idx") - F.col("__first") + 1
+    at = F.col("__at")
+    position = at["__offset"] + F.col("__idx") - at["__first"] + 1
+    same = F.col("__pid") == at["__pid"]
+    for group in groups:  # a NULL group is a group
+        same = same & F.col(group).eqNullSafe(at[group])
     return (
-        local.join(F.broadcast(offsets), ["__pid", *groups])
+        local.join(F.broadcast(offsets.select(F.struct("*").alias("__at"))), same)
         .withColumn(name, position.cast("bigint"))
-        .drop("__pid", "__idx", "__first", "__offset")
+        .drop("__pid", "__idx", "__at")
     )
 
 

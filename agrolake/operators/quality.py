@@ -150,7 +150,7 @@ def unmatched_farm_rows(farm: DataFrame, market: DataFrame) -> DataFrame:
         F.col("region").alias("__m_region"),
         F.col("culture").alias("__m_culture"),
         F.col("date_prix"),
-    )
+    ).distinct()
     cond = (
         (farm["region"] == prices["__m_region"])
         & (farm["culture"] == prices["__m_culture"])

@@ -115,6 +115,10 @@ def repolls(valid: DataFrame) -> DataFrame:
     )
 
 
+#: Buckets in which the history is cut before the final cut.
+CUT_BUCKETS = 256
+
+
 def _allow_group_limit(spark, k: int) -> None:
     current = int(spark.conf.get(_GROUP_LIMIT_CONF, "1000"))
     if current < k:
@@ -126,13 +130,19 @@ def newest_readings(valid: DataFrame, n: int) -> DataFrame:
     if n <= 0:
         return valid.limit(0).withColumn("rank", F.lit(0))
     _allow_group_limit(valid.sparkSession, n)
-    newest_first = Window.orderBy(F.desc("sequence"))
+    # First the newest of each bucket, without re-polls: the last cut, in one task, then sees at
+    # most n rows per bucket however much history there is.
+    in_bucket = Window.partitionBy("__bucket").orderBy(F.desc("sequence"))
     candidates = (
         valid.where(F.col("sequence").isNotNull())
-        .withColumn("rank", F.dense_rank().over(newest_first))
+        .withColumn("__bucket", F.pmod(F.xxhash64("sequence"), F.lit(CUT_BUCKETS)))
+        .withColumn("rank", F.dense_rank().over(in_bucket))
         .where(F.col("rank") <= n)
+        .dropDuplicates(["__bucket", "sequence"])
+        .drop("__bucket")
     )
-    return candidates.dropDuplicates(["sequence"])
+    newest_first = Window.orderBy(F.desc("sequence"))
+    return candidates.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") <= n)
 
 
 def latest_reading(valid: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ from agrolake.sinks.lake import (
     replace_partitions,
     write_layer,
     write_summary_csv,
+    empty_partitions,
 )
+from agrolake.sinks.lake import stored as stored_rows
 from agrolake.sources.lake import read_layer_if_exists
 
 MARK_SCHEMA = StructType(
@@ -103,8 +105,17 @@ def write_mark(spark: SparkSession, store: KpiStore, mark: date | None, run_ts:
     write_layer(spark.createDataFrame([(mark, run_ts)], MARK_SCHEMA), store.mark)
 
 
-def write_kpi_rows(kpi_rows: DataFrame, store: KpiStore) -> None:
-    """Replace the date partitions of the KPI dataset that ``kpi_rows`` covers."""
+def write_kpi_rows(kpi_rows: DataFrame, store: KpiStore, mark: date | None) -> None:
+    """Make ``kpi_rows`` the only rows of the KPI dataset after ``mark``.
+
+    Dates they cover are replaced. Dates that an earlier load stored and that have no rows any more
+    are emptied.
+    """
+    before = read_dataset(kpi_rows.sparkSession, store)
+    if before is not None:
+        held = increments.increment(before, "date_obs", mark).select("date_obs").distinct()
+        gone = [r[0] for r in held.join(kpi_rows, "date_obs", "left_anti").collect()]  # dates
+        empty_partitions(kpi_rows.select(*STORED_COLUMNS), store.dataset, "date_obs", gone)
     replace_partitions(
         kpi_rows.select(*STORED_COLUMNS),
         store.dataset,
@@ -152,11 +163,14 @@ def daily_kpi_load(
     market_inc = increments.increment(market, "date_prix", effective)
     if farm_inc.isEmpty():
         return LoadResult("empty_increment", mark_before, mark_before, profile=profile)
-    joined = kpi.join_farm_market(farm_inc, market_inc)
+    # The join runs once; the test for rows, the clustering and the write read its result.
+    joined = stored_rows(
+        kpi.kpi_rows(kpi.join_farm_market(farm_inc, market_inc), run_ts, keep_ids=True), "kpi-rows"
+    )
     if joined.isEmpty():
         return LoadResult("empty_join", mark_before, mark_before, profile=profile)
 
-    write_kpi_rows(kpi.kpi_rows(joined, run_ts, keep_ids=True), store)
+    write_kpi_rows(joined, store, effective)
     stored = read_dataset(spark, store)
     loaded = increments.increment(stored, "date_obs", effective)
 

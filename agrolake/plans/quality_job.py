@@ -19,8 +19,8 @@ from agrolake.operators.quality import (
     run_id_of,
 )
 from agrolake.schemas import QUALITY_RESULT
-from agrolake.sinks.lake import append_rows
-from agrolake.sources.lake import read_layer, read_layer_if_exists
+from agrolake.sinks.lake import replace_partitions
+from agrolake.sources.lake import read_layer
 
 
 @dataclass
@@ -30,7 +30,8 @@ class QualityRun:
 
 
 def stored_report(spark: SparkSession, history_path: str, run_id: str) -> DataFrame:
-    return read_layer(spark, history_path, QUALITY_RESULT).where(F.col("run_id") == run_id)
+    history = read_layer(spark, history_path, QUALITY_RESULT).where(F.col("run_id") == run_id)
+    return history.select(*QUALITY_RESULT.names)
 
 
 def quality_run(
@@ -42,15 +43,13 @@ def quality_run(
     today: date,
     fail_on_error: bool = True,
 ) -> QualityRun:
-    """Compute the ten checks, append them to ``history_path``, then apply the gate.
+    """Compute the ten checks, store them in ``history_path``, then apply the gate.
 
-    A rerun of the same ``run_ts`` replaces nothing and adds nothing new: rows of that run id
-    already stored are kept, and the report is only appended when none are.
+    History has one folder per run. A rerun of the same ``run_ts`` judges the tables as they are
+    now and replaces that run's report, so a retry passes once its tables are repaired.
     """
     run_id = run_id_of(run_ts)
-    already = read_layer_if_exists(spark, history_path, QUALITY_RESULT)
-    if already is None or already.where(F.col("run_id") == run_id).isEmpty():
-        append_rows(quality_report(farm, market, run_ts, today), history_path)
+    replace_partitions(quality_report(farm, market, run_ts, today), history_path, ["run_id"])
     report = stored_report(spark, history_path, run_id)
     failures = [(r["check_name"], int(r["failed_rows"])) for r in gate_failures(report).collect()]
     if failures and fail_on_error:

@@ -5,7 +5,8 @@ defined in UTC, so ``pin_utc`` fixes the session time zone before any plan is an
 
 Folders that jobs write to (lake layers, streaming checkpoints, sinks) live under the cluster's
 shared checkpoint folder, ``spark.checkpoint.dir``. A session that has none (a laptop, a test) gets
-a private temporary folder, and the setting is filled in so later calls agree.
+a private temporary folder, and the setting is filled in so later calls agree. On a cluster, where
+executors would not see such a folder, the missing setting is an error.
 """
 
 from __future__ import annotations
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="agrolake-")
         spark.conf.set(CHECKPOINT_DIR_CONF, root)
         spark.sparkContext.setCheckpointDir(root)

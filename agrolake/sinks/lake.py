@@ -15,12 +15,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from agrolake.session import work_dir
+
 
 def _clustered(df: DataFrame, by: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
     cols = [*by, *tie_break]
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder for intermediate results and read back.
+
+    This cuts the lineage, so a lost executor costs a re-read, and it gives the planner the true
+    size of the result, on which it decides about broadcasts.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def empty_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> None:
+    """Overwrite the given partitions of ``path`` with no rows of ``df``'s kind."""
+    nothing = df.drop(column).limit(0)
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def write_layer(df: DataFrame, path: str) -> None:
     """Replace the layer stored at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)

@@ -50,8 +50,14 @@ def log_pieces(lines: DataFrame) -> DataFrame:
         .where(F.col("__first") == F.col("__last"))
         .select("file_name", F.lit(True).alias("__single"))
     )
-    flagged = lines.join(single_line_files, "file_name", "left")
-    split_legacy = F.coalesce(F.col("__single"), F.lit(False)) & F.col("line").contains("\\n")
+    # Only a line with a literal backslash-n can be a whole legacy file; the others pass by.
+    suspect = F.coalesce(F.col("line").contains("\\n"), F.lit(False))
+    flagged = (
+        lines.where(suspect)
+        .join(single_line_files, "file_name", "left")
+        .unionByName(lines.where(~suspect).withColumn("__single", F.lit(False)))
+    )
+    split_legacy = F.coalesce(F.col("__single"), F.lit(False))
     parts = F.when(split_legacy, F.split(F.col("line"), LITERAL_BACKSLASH_N)).otherwise(
         F.array(F.col("line"))
     )

@@ -79,9 +79,11 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
     )
 
 
-def _folder_and_filter(path: str) -> tuple[str, str | None]:
+def _folder_and_filter(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A streaming file source needs a folder; a single file is read through a name filter."""
-    if os.path.isfile(path):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(place) and store.getFileStatus(place).isFile():
         return os.path.dirname(path), os.path.basename(path)
     return path, None
 
@@ -90,7 +92,7 @@ def stream_records(
     spark: SparkSession, path: str, schema=schemas.TOPIC_RECORD, max_files_per_trigger: int = 0
 ) -> DataFrame:
     """Streaming read of finished Parquet files of records under ``path`` (folder or file)."""
-    folder, name_filter = _folder_and_filter(path)
+    folder, name_filter = _folder_and_filter(spark, path)
     reader = spark.readStream.schema(schema)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
