@@ -7,7 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.session import work_dir
+from agrolake.sinks.lake import stored
+
+__all__ = ["block_count", "partitions", "split_hot_buckets", "stored", "words"]
 
 #: The six ASCII white-space characters; everything else belongs to words.
 SPACES = " \t\n\x0b\f\r"
@@ -25,18 +27,6 @@ def words(text: Column) -> Column:
     )
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    This cuts the lineage so that a lost executor costs a re-read, and it gives the planner the
-    true size of the result, on which it decides about broadcasts.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def block_count(docs: DataFrame, text: str, block_chars: int = BLOCK_CHARS) -> int:
     """How many blocks hold the corpus when each has about ``block_chars`` characters."""
     chars = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

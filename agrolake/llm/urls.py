@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASHES = 3
@@ -109,6 +109,11 @@ def member(key: Column, cascade: list[Level]) -> Column:
     return out
 
 
+def _column(spark: SparkSession, keys: list[str]) -> DataFrame:
+    held = F.array(*map(F.lit, keys)).cast("array<string>")
+    return spark.range(1).select(F.explode(held).alias("key"))
+
+
 def build_cascade(listed: DataFrame, others: DataFrame, n_listed: int, n_others: int) -> list[Level]:
     """Levels that tell the keys of ``listed`` from those of ``others`` without error.
 
@@ -131,7 +136,7 @@ def build_cascade(listed: DataFrame, others: DataFrame, n_listed: int, n_others:
         cascade.append(_level(inside, number, n_bits))
         wrong = outside.where(_accepts(F.col("key"), number, cascade[-1]))
         # A handful of keys per rule: kept as rows of the next level's plan.
-        wrong = wrong.sparkSession.createDataFrame([tuple(r) for r in wrong.collect()], "key string")
+        wrong = _column(wrong.sparkSession, [r["key"] for r in wrong.collect()])
         inside, outside = wrong, inside
 
 
@@ -145,13 +150,12 @@ def url_filter(
     judged = pages.withColumns({"host": host, "path": path})
     keys = candidate_keys(F.col("host"), F.col("path"), shapes)
 
-    table = spark.createDataFrame([(r.text, r.verdict) for r in rules], "key string, verdict string")
     texts = [r.text for r in rules]
     universe = judged.select(F.explode(keys).alias("key")).distinct()
     others = universe.where(~F.col("key").isin(texts))
-    blocked, allowed = (table.where(F.col("verdict") == v).select("key") for v in ("block", "allow"))
+    blocked, allowed = (_column(spark, [r.text for r in rules if r.verdict == v]) for v in ("block", "allow"))
     n_blocked = sum(r.verdict == "block" for r in rules)
-    listed = build_cascade(table.select("key"), others, len(rules), others.count())
+    listed = build_cascade(_column(spark, texts), others, len(rules), others.count())
     blocks = build_cascade(blocked, allowed, n_blocked, len(rules) - n_blocked)
 
     fits = F.filter(keys, lambda k: member(k, listed))
