@@ -147,18 +147,22 @@ def failed(rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_compact(F.array(*(F.when(breaks(r), F.lit(r.name)) for r in rules)))
 
 
+RESULTS = (
+    "n_words", "n_repeat_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
+    "repeat_ratio", "mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio", "failed_rules",
+)
+
+
 def quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with its measures, ``failed_rules`` and ``kept`` (no rule failed)."""
-    return (
-        measures(docs, text)
-        .withColumn("failed_rules", failed(rules))
-        .withColumn("kept", F.size("failed_rules") == 0)
-    )
+    own = [c for c in docs.columns if c not in (*RESULTS, "kept")]
+    judged = measures(docs, text).withColumn("failed_rules", failed(rules))
+    # A generator keeps the optimizer from copying the whole projection into a later filter.
+    once = judged.select(*own, F.explode(F.array(F.struct(*RESULTS))).alias("__result"))
+    return once.select(*own, "__result.*").withColumn("kept", F.size("failed_rules") == 0)
 
 
 def passing(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that break no rule, with their own columns."""
-    judged = quality(docs, text, rules)
-    # A generator keeps the optimizer from copying the whole projection into the filter.
-    once = judged.select(*docs.columns, F.explode(F.array("kept")).alias("__kept"))
-    return once.where("__kept").drop("__kept")
+    rows = docs.select(F.struct("*").alias("__row"), F.col(text).alias("__source"))
+    return quality(rows, "__source", rules).where("kept").select("__row.*")

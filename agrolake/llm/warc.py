@@ -191,7 +191,7 @@ def write_archives(
     )
     sharded = (
         cut.transform(both.withColumn("place", F.col("id").cast("double")))
-        .withColumn("shard", F.col("bucket").cast("int"))
+        .withColumn("shard", F.coalesce("bucket", F.lit(shards)).cast("int"))
         .drop("place", "bucket")
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "id", F.col("first").asc_nulls_last(), F.xxhash64("target", "payload"))
