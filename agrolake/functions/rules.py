@@ -22,7 +22,8 @@ class Rule:
 
 def reasons(rules: Sequence[Rule]) -> Column:
     """The codes of ``rules`` whose condition holds, in order; empty when none does."""
-    return F.array_compact(F.array(*[F.when(rule.condition, F.lit(rule.code)) for rule in rules]))
+    codes = F.array(*[F.when(rule.condition, F.lit(rule.code)) for rule in rules])
+    return F.array_compact(codes.cast("array<string>"))
 
 
 def sensor_rules() -> list[Rule]:

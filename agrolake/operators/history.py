@@ -99,7 +99,9 @@ def fix_region_names(df: DataFrame, mapping: Mapping[str, str], column: str = "r
     return df.replace(dict(mapping), subset=[column])
 
 
-def unpivot_years(wide: DataFrame, years: Sequence[int] = CROP_YEARS) -> DataFrame:
+def unpivot_years(
+    wide: DataFrame, years: Sequence[int] = CROP_YEARS, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and year, all-empty years included, from a single scan.
 
     Yearly columns are picked by header name. The generator keeps the plan to one scan, where a
@@ -113,6 +115,7 @@ def unpivot_years(wide: DataFrame, years: Sequence[int] = CROP_YEARS) -> DataFra
         for year in years
     ]
     return wide.select(
+        *keep,
         F.col("region"),
         crop_of_file(F.col("file_name")).alias("culture"),
         F.inline(F.array(*entries)),
@@ -123,11 +126,16 @@ def crop_bronze(
     wide: DataFrame,
     region_fixes: Mapping[str, str] = CROP_FILE_REGION_FIXES,
     years: Sequence[int] = CROP_YEARS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Bronze crop rows: repaired region, crop, year and the three measures as doubles."""
-    long = unpivot_years(wide, years)
+    """Bronze crop rows: repaired region, crop, year and the three measures as doubles.
+
+    ``keep`` names columns of ``wide`` that go ahead of them.
+    """
+    long = unpivot_years(wide, years, keep)
     long = fix_region_names(long, region_fixes)
     return long.select(
+        *keep,
         "region",
         "culture",
         F.col("annee").cast("int"),
@@ -224,13 +232,13 @@ def climate_rows(
 ) -> DataFrame:
     """One row per top-level key of the keyed climate document, with its measures as doubles.
 
-    The body is parsed once as VARIANT and read as ``map<string, variant>``; a measure that is
-    missing, null or not a number gives NULL, and a key whose value is not an object gives a
-    row of NULLs.
+    The body is parsed once as VARIANT and read as ``map<string, variant>``. A document that is not
+    one JSON object, or repeats a key, is an error. A measure that is missing, null or cannot be read
+    as a number gives NULL, and a key whose value is not an object gives a row of NULLs.
     """
     entries = documents.select(
         F.explode(
-            F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
+            F.variant_get(F.parse_json(F.col("body")), "$", "map<string,variant>")
         ).alias("region", "__m")
     )
     rows = entries.select(

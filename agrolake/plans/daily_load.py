@@ -20,7 +20,7 @@ import os
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
@@ -70,6 +70,14 @@ class KpiStore:
         return os.path.join(self.root, "summaries", run_ts.strftime("%Y%m%d_%H%M%S"))
 
 
+class ShrunkTargetError(RuntimeError):
+    """A load left the KPI dataset with fewer rows than before; ``audit`` has the figures."""
+
+    def __init__(self, audit: Row):
+        super().__init__(f"the KPI dataset shrank from {audit['rows_before']} to {audit['rows_after']} rows")
+        self.audit = audit
+
+
 @dataclass
 class LoadResult:
     status: str
@@ -141,6 +149,9 @@ def daily_kpi_load(
     ``mark`` overrides the stored mark; with ``use_stored_mark=False`` and no ``mark`` every
     date is loaded. ``lookback_days`` recomputes that many whole dates before the mark, so rows
     that arrived late for dates already loaded are taken in; the mark itself never moves back.
+
+    A load that leaves fewer rows than it found raises ``ShrunkTargetError`` before the table, the
+    summary and the mark are written. A look-back reload may remove rows.
     """
     if quality_gate:
         quality_run(
@@ -172,6 +183,16 @@ def daily_kpi_load(
 
     write_kpi_rows(joined, store, effective)
     stored = read_dataset(spark, store)
+    audit = increments.load_audit(
+        stored,
+        rows_before,
+        profile["farm_candidates"],
+        profile["market_candidates"],
+        run_ts.date(),
+    )
+    figures = audit.first()
+    if figures["audit_status"] == "error" and lookback_days == 0:
+        raise ShrunkTargetError(figures)
     loaded = increments.increment(stored, "date_obs", effective)
 
     candidates = kpi.kpi_table_rows(loaded)
@@ -189,13 +210,6 @@ def daily_kpi_load(
     mark_after = max(candidates_marks) if candidates_marks else None
     write_mark(spark, store, mark_after, run_ts)
 
-    audit = increments.load_audit(
-        read_dataset(spark, store),
-        rows_before,
-        profile["farm_candidates"],
-        profile["market_candidates"],
-        run_ts.date(),
-    )
     return LoadResult(
         "loaded",
         mark_before,

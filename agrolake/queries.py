@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.operators import calendar, field_events, history, increments, kpi, quality
-from agrolake.operators import classifier, readings, territory
+from agrolake.functions.rules import Rule
+from agrolake.operators import classifier, dashboard, field_context, readings, replay, territory
 from agrolake.plans import historical
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
-from agrolake.plans.quality_job import quality_run as run_quality
+from agrolake.plans.quality_job import quality_run as run_quality, repair_tables
 from agrolake import schemas
 from agrolake.schemas import KPI_TABLE_ROW
 from agrolake.session import pin_utc, work_dir
@@ -34,6 +35,7 @@ LOAD_RUN_TS = datetime(2026, 1, 2, 2, 0, 0, tzinfo=timezone.utc)
 LOOKBACK_DAYS = 7
 QUALITY_RUN_TS = datetime(2026, 1, 2, 1, 30, 0, tzinfo=timezone.utc)
 QUALITY_TODAY = date(2025, 7, 1)
+REPLAY_FIRST, REPLAY_LAST = date(2025, 1, 2), date(2026, 1, 31)
 SENSOR_PEEK = 100
 SENSOR_DETECTOR_READ = 150
 FIELD_DETECTOR_READ = 120
@@ -112,6 +114,11 @@ def kpi_business_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
     return kpi.business_key_duplicates(_all_kpi_rows(spark, data_dir))
 
 
+def kpi_nightly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirteen months of nightly loads, each on the rows that had arrived, and what they missed."""
+    return replay.nightly_replay(*_farm_market(spark, data_dir), REPLAY_FIRST, REPLAY_LAST)
+
+
 def late_farm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Farm rows that arrived after the nightly load of their date had run."""
     return increments.late_rows(_read(spark, data_dir, "daily_farm_performance"))
@@ -222,6 +229,15 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gate_failures(_quality(spark, data_dir).report)
 
 
+def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows set aside so that the others pass the quality gate, with the reasons."""
+    root = work_dir(spark, "quarantine")
+    done = repair_tables(spark, *_farm_market(spark, data_dir), root, QUALITY_RUN_TS, QUALITY_TODAY)
+    tables = {"daily_farm_performance": done.farm_quarantine, "daily_market_prices": done.market_quarantine}
+    farm, market = (rows.select(F.lit(name).alias("table_name"), "id", "reasons") for name, rows in tables.items())
+    return farm.unionByName(market)
+
+
 # ---------------------------------------------------------------- historical medallion
 
 
@@ -474,14 +490,36 @@ def field_alerts_by_region_culture(spark: SparkSession, data_dir: str) -> DataFr
     return field_events.alerts_by_region_culture(_events(spark, data_dir))
 
 
+def field_event_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and regions with events stamped over an hour before the event ahead of them."""
+    return field_context.clock_skew(_events(spark, data_dir))
+
+
+def disease_sensor_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor means of the 24 hours before each reported crop disease, in its region."""
+    return field_context.disease_context(_events(spark, data_dir), _sensor_valid(spark, data_dir))
+
+
+def regional_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plots at risk, sensor alerts and field alerts by region and day."""
+    return dashboard.regional_dashboard(
+        _read(spark, data_dir, "regions"),
+        _all_kpi_rows(spark, data_dir),
+        readings.with_reasons(_sensor_valid(spark, data_dir)),
+        field_events.with_reasons(_events(spark, data_dir)),
+    )
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 
-def _sensor_stream(spark: SparkSession, data_dir: str) -> streams.StreamLayout:
+def _sensor_stream(
+    spark: SparkSession, data_dir: str, rules: list[Rule] | None = None
+) -> streams.StreamLayout:
     pin_utc(spark)
     layout = streams.StreamLayout(work_dir(spark, "sensor-stream"))
     source = streams.sensor_source(spark, table_path(data_dir, "sensor_raw"))
-    streams.run_to_end(streams.sensor_alert_stream(spark, source, layout))
+    streams.run_to_end(streams.sensor_alert_stream(spark, source, layout, rules))
     return layout
 
 
@@ -499,6 +537,23 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.alerts(spark, layout, streams.SENSOR_ALERT_TOPIC)
 
 
+def device_fault_rules() -> list[Rule]:
+    """The four kinds of reading that a faulty device sends."""
+    air, soil, ph = F.col("temperature_air"), F.col("humidite_sol"), F.col("ph_sol")
+    return [
+        Rule("temperature_air_extreme", air >= 42),
+        Rule("humidite_sol_tres_basse", soil <= 18),
+        Rule("ph_sol_hors_plage", (ph <= 5.2) | (ph >= 8.2)),
+        Rule("stress_hydrique_extreme", (air >= 40) & (F.col("pluviometrie") <= 2) & (soil <= 18)),
+    ]
+
+
+def sensor_fault_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming sensor job with the device's fault kinds as its rules."""
+    layout = _sensor_stream(spark, data_dir, device_fault_rules())
+    return streams.alerts(spark, layout, streams.SENSOR_ALERT_TOPIC)
+
+
 def sensor_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sensor topic as archived by the streaming job, read back with its files."""
     return streams.raw_archive(spark, _sensor_stream(spark, data_dir))

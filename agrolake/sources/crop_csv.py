@@ -1,62 +1,64 @@
 """Reading the wide per-crop CSV files.
 
 Each file is ``;``-separated UTF-8 with a header: ``region`` and, for every year, three yearly
-columns. Files may order or omit columns differently, and one multi-file CSV read would match
-columns by position. Here every file is read as text lines; its header line is split into names
-and each data line into cells, and the two are zipped into a map, so columns are picked by name
-whatever their position. Missing columns give NULL. The crop is the file name up to its first
-``-``. Cells stay text; ``agrolake.operators.history.crop_bronze`` parses them.
-
-Quoted cells are not expected in these files (the separator never occurs inside a value).
+columns. Files may order, quote or omit columns differently, so files with equal headers are read
+together under that header's names, and the layouts are then united by name. Missing columns and
+empty cells give NULL. Cells stay text; ``agrolake.operators.history.crop_bronze`` parses them.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from agrolake.schemas import CROP_FILES, CROP_YEARS
+from agrolake.operators.history import YEARLY_MEASURES, union_crops
+from agrolake.schemas import CROP_YEARS
 
 SEPARATOR = ";"
 
 
-def read_crop_csv(
-    spark: SparkSession, folder: str, years: Sequence[int] = CROP_YEARS, pattern: str = "*.csv"
-) -> DataFrame:
-    """Rows of every crop file under ``folder``, shaped like the ``crop_files`` table."""
+def _layouts(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
+    """The files of each header line."""
     lines = (
         spark.read.option("pathGlobFilter", pattern)
-        .option("lineSep", "\n")
         .text(folder)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
-        )
-    )
-    numbered = lines.withColumn("__cells", F.split(F.col("line"), SEPARATOR))
-    trimmed = F.transform("__cells", lambda c: F.trim(c))
-    is_header = F.array_contains(trimmed, "region") & F.exists(
-        trimmed, lambda c: c.startswith("superf_ha_") | c.startswith("prod_tonn_")
-    )
-    marked = numbered.withColumn("__header", is_header)
-    headers = (
-        marked.where(F.col("__header"))
-        .groupBy("file_name")
-        .agg(F.first(trimmed).alias("__names"))
-    )
-    rows = marked.where(~F.col("__header") & (F.trim(F.col("line")) != ""))
-    joined = rows.join(headers, "file_name")
-    cells = joined.select(
-        "file_name",
-        F.map_from_arrays(
-            F.slice(F.col("__names"), 1, F.least(F.size("__names"), F.size("__cells"))),
-            F.slice(F.col("__cells"), 1, F.least(F.size("__names"), F.size("__cells"))),
-        ).alias("__row"),
-    )
-    wanted = [f.name for f in CROP_FILES.fields if f.name != "file_name"]
-    return cells.select(
-        "file_name",
-        *[F.try_element_at(F.col("__row"), F.lit(name)).alias(name) for name in wanted],
+        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("at"))
+        .where("at = 0")
+        .withColumn("n", F.monotonically_increasing_id())
     )
+    heads = lines.groupBy("path").agg(F.min_by("value", "n").alias("head"))
+    return {r["head"]: r["paths"] for r in heads.groupBy("head").agg(F.collect_list("path").alias("paths")).collect()}
+
+
+def read_crop_csv(
+    spark: SparkSession, folder: str, years: Sequence[int] = CROP_YEARS, pattern: str = "*.csv"
+) -> DataFrame:
+    """Rows of every crop file under ``folder``, shaped like the ``crop_files`` table.
+
+    A file without a ``region`` column is an error.
+    """
+    wanted = ["file_name", "region", *[f"{prefix}{year}" for year in years for _, prefix in YEARLY_MEASURES]]
+    whole = StructType()
+    for name in wanted:
+        whole = whole.add(name, StringType())
+    frames = [spark.createDataFrame([], whole)]
+    for head, paths in _layouts(spark, folder, pattern).items():
+        names = [n.strip() for n in next(csv.reader([head.removeprefix("\ufeff")], delimiter=SEPARATOR), [])]
+        if "region" not in names:
+            raise ValueError(f"no region column in {sorted(paths)[0]}")
+        schema = StructType()
+        for name in names:
+            schema = schema.add(name, StringType())
+        rows = (
+            spark.read.schema(schema)
+            .options(header=True, sep=SEPARATOR, quote='"', escape='"', multiLine=True, pathGlobFilter=pattern)
+            .csv(folder)
+            .where(F.col("_metadata.file_path").isin(paths))
+        )
+        cells = [F.nullif(F.col(n), F.lit("")).alias(n) for n in wanted[1:] if n in names]
+        frames.append(rows.select(F.col("_metadata.file_name").alias("file_name"), *cells))
+    return union_crops(frames)
