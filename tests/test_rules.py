@@ -178,3 +178,9 @@ def test_region_repairs_are_whole_value(spark):
     names = [r["region"] for r in bronze.where(F.col("annee") == 2003).collect()]
     assert names == ["Kédougou", "Sédhiou", "Thiès", "This", "Thiès ", None]
     assert {r["culture"] for r in bronze.collect()} == {"riz"}
+
+
+def test_an_empty_rule_list_gives_no_reasons(spark):
+    from agrolake.functions.rules import reasons
+
+    assert spark.range(1).select(reasons([]).alias("r")).first()["r"] == []
