@@ -16,7 +16,7 @@ one of them, which each place works out alone, so no list of pairs is ever writt
 
 Defined results for odd input: a vector that is NULL, empty, zero, or has a NULL or non-finite
 component links with nothing; vectors of different length are not compared; repeated rows are links
-of each other; an empty table gives an empty result; other columns are ignored.
+of each other; a vector without an id links with nothing; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -174,6 +174,7 @@ def near_duplicates(
     cell = F.col(embedding).cast("array<double>")
     finite = F.forall(cell, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.coalesce(finite & F.exists(cell, lambda v: v != 0), F.lit(False))
+    usable = usable & F.col(vec_id).isNotNull()
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.when(usable, F.col(embedding)).alias("vector"))
     items = stored(
         rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("item"), F.count("*").alias("copies")),

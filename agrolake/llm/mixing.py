@@ -127,7 +127,9 @@ def mix(
         crossing.select(F.col("source").alias("s"), F.col("bucket").alias("b"), "before"),
         F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")),
     )
-    in_order = Window.partitionBy("source").orderBy("rank", "id")
+    in_order = Window.partitionBy("source").orderBy("rank")
+    # Rows with the same id have the same rank and go together.
+    inside = inside.groupBy("source", "rank", "rest", "before").agg(F.sum("n").alias("n"))
     cuts = (
         inside.withColumn("upto", F.col("before") + F.sum("n").over(in_order))
         .where(F.col("upto") > F.col("rest"))
@@ -140,7 +142,7 @@ def mix(
     gap = F.col("rest") - F.col("taken")
     fillers = (
         ranked.join(c, F.col("source").eqNullSafe(F.col("s")))
-        .where((F.col("rank") >= F.col("cut")) & (F.abs(gap - F.col("n")) < gap))
+        .where(F.col("id").isNotNull() & (F.col("rank") >= F.col("cut")) & (F.abs(gap - F.col("n")) < gap))
         .groupBy("source")
         .agg(F.min_by("id", F.struct(F.abs(gap - F.col("n")), "rank", "id")).alias("filler"))
     )
@@ -156,7 +158,7 @@ def mix(
     joined = docs.join(plan, F.col(source).eqNullSafe(p["source"]))
     rank = _rank(F.col(doc_id), own * p["odds"], seed)
     # Without a cut the sample takes all that can be drawn.
-    drawn = (rank < F.coalesce(p["cut"], F.lit(1.0))) | F.col(doc_id).eqNullSafe(p["filler"])
+    drawn = (rank < F.coalesce(p["cut"], F.lit(1.0))) | F.coalesce(F.col(doc_id) == p["filler"], F.lit(False))
     drawn = F.coalesce(drawn, F.lit(False)) & (p["rest"] > 0) & (rank < 1)
     copies = F.when(F.coalesce(F.col(size), F.lit(0)) > 0, p["whole"] + drawn.cast("int")).otherwise(0)
     return joined.withColumns(

@@ -10,15 +10,22 @@ one anchor, its home. A fingerprint visits all anchors within radius plus thresh
 every fingerprint it may be linked to at that one's home. Equal fingerprints are one item, and an
 anchor reports only which items hang together, never its pairs, so large groups of copies stay cheap.
 
+12,288 anchors are too few for billions of different fingerprints. From ``LARGE_FROM`` on, an anchor is
+a pair of code words in two of the groups: two linked fingerprints differ in at most
+``2 * max_bits // 3`` bits of some two groups together. That makes 50 million anchors, for eleven
+times as many visits, and finds the same links.
+
 Defined results for odd input: a NULL, empty or blank text has fingerprint 0 and is linked like any
 other; a text shorter than a shingle is hashed whole; a very long text is hashed whole; repeated rows
-share a fingerprint; an empty table gives an empty result; other columns are ignored.
+share a fingerprint; a document without an id is linked like any other, and a group in which nobody
+has an id has a NULL component; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +42,12 @@ LENGTH, RADIUS = 23, 3
 GROUPS = ((0, 22), (22, 21), (43, 21))  # first bit and width; 23 bits with leading zeros
 #: Rows that one task compares at an anchor before the anchor is split.
 ANCHOR_ROWS = 20_000
+#: Visits that one task holds.
+TASK_ROWS = 2_000_000
+#: Different fingerprints from which on anchors are pairs of code words.
+LARGE_FROM = 100_000_000
+#: Hashes whose bits are counted together.
+HASHES = 1 << 16
 
 
 def fingerprint(text: str | None, shingle: int, seed: int) -> int:
@@ -42,11 +55,13 @@ def fingerprint(text: str | None, shingle: int, seed: int) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    runs = map(b" ".join, zip(*(words[k:] for k in range(shingle)))) if len(words) >= shingle else [b" ".join(words)]
     n = max(1, len(words) - shingle + 1)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs, repeat(seed)), np.uint64, n)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(n, 8), axis=1, bitorder="little")
-    ones = bits.sum(axis=0, dtype=np.uint32)
+    runs = zip(*(islice(words, k, None) for k in range(shingle))) if len(words) >= shingle else iter([words])
+    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(seed))
+    ones = np.zeros(64, dtype=np.int64)
+    for at in range(0, n, HASHES):
+        some = np.fromiter(islice(hashes, HASHES), np.uint64, min(HASHES, n - at))
+        ones += np.unpackbits(some.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(ones * 2 > n, bitorder="little").view(np.int64)[0])
 
 
@@ -80,26 +95,39 @@ def _offsets(reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return patterns[order], ends[:-1], ends[1:]
 
 
-def _visits(max_bits: int):
-    reach = RADIUS + max_bits // len(GROUPS)
-
+def visits(mark: np.ndarray, max_bits: int, joined: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows of ``mark`` visit which anchors, and whether they are at home there.
+
+    An anchor is a code word in each of ``joined`` groups.
+    """
+    spare = joined * max_bits // len(GROUPS)
+    patterns, begin, end = _offsets(RADIUS + spare)
+    out = []
+    for number, chosen in enumerate(combinations(GROUPS, joined)):
+        row, anchor, beyond = np.arange(len(mark)), np.full(len(mark), number), np.zeros(len(mark), np.int64)
+        for low, width in chosen:
+            value = (mark[row] >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64)
+            s = _syndrome(value)
+            count = end[s] - begin[s]
+            each = np.repeat(np.arange(len(row)), count)
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            pattern = patterns[begin[s][each] + nth]
+            far = beyond[each] + np.maximum(np.bitwise_count(pattern).astype(np.int64) - RADIUS, 0)
+            near = far <= spare
+            each, beyond = each[near], far[near]
+            row, anchor = row[each], anchor[each] << LENGTH | (value[each] ^ pattern[near])
+        out.append((row, anchor, beyond == 0))
+    return tuple(map(np.concatenate, zip(*out)))
+
+
+def _visit(max_bits: int, joined: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns, begin, end = _offsets(reach)
         for batch in batches:
-            mark = np.asarray(batch.column("fingerprint")).view(np.uint64)
-            for group, (low, width) in enumerate(GROUPS):
-                value = (mark >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64)
-                s = _syndrome(value)
-                count = end[s] - begin[s]
-                row = np.repeat(np.arange(len(value)), count)
-                nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                pattern = patterns[begin[s][row] + nth]
-                bucket = (value[row] ^ pattern) | group << LENGTH
-                home = np.bitwise_count(pattern) <= RADIUS
-                take = batch.take(pa.array(row))
+            for at in range(0, batch.num_rows, 2000):
+                item = np.asarray(batch.column("fingerprint").slice(at, 2000))
+                row, anchor, home = visits(item.view(np.uint64), max_bits, joined)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket, pa.int64()), take.column("id"), take.column("fingerprint"), pa.array(home)],
-                    ["bucket", "item", "fingerprint", "home"],
+                    [pa.array(anchor), pa.array(item[row]), pa.array(home)], ["bucket", "item", "home"]
                 )
 
     return run
@@ -112,7 +140,7 @@ def _meet(max_bits: int):
             return
         rows = pa.Table.from_batches(held)
         bucket, part, item = (np.asarray(rows[c]) for c in ("bucket", "part", "item"))
-        mark = np.asarray(rows["fingerprint"]).view(np.uint64)
+        mark = item.view(np.uint64)
         home = np.asarray(rows["home"])
         order = np.lexsort((part, bucket))
         edge = np.ones(len(order) + 1, dtype=bool)
@@ -135,15 +163,22 @@ def _meet(max_bits: int):
     return run
 
 
-def near_duplicates(marks: DataFrame, max_bits: int = 4) -> DataFrame:
+def near_duplicates(marks: DataFrame, max_bits: int = 4, large_from: int = LARGE_FROM) -> DataFrame:
     """``marks`` (``id``, ``fingerprint``) with ``component``, the smallest id reachable by links."""
     marks = stored(marks, "simhash-marks")
     items = stored(marks.groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash-items")
-    visits = items.mapInArrow(_visits(max_bits), "bucket long, item long, fingerprint long, home boolean")
-    parts = split_hot_buckets(visits, ANCHOR_ROWS)
-    edges = parts.repartition(partitions(marks.sparkSession), "bucket", "part").mapInArrow(_meet(max_bits), "a long, b long")
-    groups = components(edges, "simhash-groups")
-    named = items.join(groups, F.col("id") == F.col("item"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component")
+    count = items.count()
+    joined, each = (1, 16) if count < large_from else (2, 183)  # groups per anchor, visits per item
+    seen = items.select("fingerprint").mapInArrow(_visit(max_bits, joined), "bucket long, item long, home boolean")
+    tasks = max(partitions(marks.sparkSession), ceil(count * each / TASK_ROWS))
+    parts = split_hot_buckets(seen, ANCHOR_ROWS).repartition(tasks, "bucket", "part")
+    groups = components(parts.mapInArrow(_meet(max_bits), "a long, b long"), "simhash-groups")
+
+    # Items are known by their fingerprints until here; a group is named by its smallest id.
+    linked = groups.join(items, F.col("item") == F.col("fingerprint"))
+    names = linked.groupBy("component").agg(F.min("id").alias("name"))
+    named = groups.join(names, "component").select("item", "name")
+    classes = items.join(named, F.col("item") == F.col("fingerprint"), "left").select(
+        "fingerprint", F.when(F.col("item").isNull(), F.col("id")).otherwise(F.col("name")).alias("component")
     )
-    return marks.join(named, "fingerprint").select("id", "fingerprint", "component")
+    return marks.join(classes, "fingerprint").select("id", "fingerprint", "component")

@@ -6,7 +6,7 @@ as Parquet and hands to the next. All stages but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.llm import bpe, mixing, passages, quality, simhash
@@ -14,31 +14,51 @@ from agrolake.llm.common import stored
 from agrolake.llm.queries import MAX_BITS, SHINGLE, sized, vocabulary
 
 
+#: The columns that operations read; they see the others as one, so that no name can clash.
+READ = ("doc_id", "text", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    return docs.select(*READ, F.struct(*(c for c in docs.columns if c not in READ)).alias("__others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """``rows`` with the columns of ``docs`` as they were before ``packed``, or as ``new`` has them."""
+    own = {c: F.col(c) if c in READ else F.col("__others")[c] for c in docs.columns}
+    return rows.select(*(column.alias(c) for c, column in (own | new).items()))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     return quality.passing(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(simhash.fingerprints(docs, shingle=SHINGLE), MAX_BITS)
-    others = stored(groups.where("id != component").select(F.col("id").alias("doc_id")).distinct(), "near-duplicates")
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    # Rows that share an id are one document.
-    return kept.dropDuplicates(["doc_id"]) if groups.count() > groups.select("id").distinct().count() else kept
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Every row is a document, also where ids are missing or repeated.
+    """
+    rows, ids = docs.agg(F.count("*"), F.countDistinct("doc_id")).first()
+    key, numbered = "doc_id", docs
+    if ids < rows:
+        # Numbers in the order of the ids tell the rows apart; stored, so that they stay the same.
+        order = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        key, numbered = "__row", stored(order.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(simhash.fingerprints(numbered, key, shingle=SHINGLE), MAX_BITS)
+    others = stored(groups.where("id != component").select(F.col("id").alias(key)), "near-duplicates")
+    return numbered.join(others, key, "left_anti").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand in an earlier place; those with nothing left go."""
-    cut = passages.cut_repeats(docs)
-    return cut.where("n_removed < n_words or n_words = 0").withColumn("n_chars", F.length("text").cast(
-        docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cut = passages.cut_repeats(packed(docs)).where("n_removed < n_words or n_words = 0")
+    return unpacked(cut, docs, n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    mixed = mixing.mix(sized(docs), mixing.cyclic_weights, weight="odds")
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mixed = mixing.mix(sized(packed(docs)), mixing.cyclic_weights, weight="odds").where("copies > 0")
+    return unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
