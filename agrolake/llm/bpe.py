@@ -24,7 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DataType, StringType, StructField, StructType
 
 #: How byte-level BPE cuts a text into words before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,9 +96,14 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _map(df: DataFrame, source: str, added: str, kind: pa.DataType, sql_type: DataType, convert) -> DataFrame:
+def _map(
+    df: DataFrame, source: str, added: str, kind: pa.DataType, sql_type: DataType, convert, keep: bool = True
+) -> DataFrame:
+    """``df`` with ``added``, made from ``source``; without ``source`` unless ``keep``."""
     df = df.drop(added)
-    schema = StructType([*df.schema, StructField(added, sql_type)])
+    held = [f for f in df.schema if keep or f.name != source]
+    names = [f.name for f in held]
+    schema = StructType([*held, StructField(added, sql_type)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +111,7 @@ def _map(df: DataFrame, source: str, added: str, kind: pa.DataType, sql_type: Da
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 values = convert(part.column(source).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, kind)], [*part.schema.names, added])
+                yield pa.RecordBatch.from_arrays([*part.select(names).columns, pa.array(values, kind)], [*names, added])
 
     return df.mapInArrow(run, schema)
 
@@ -121,6 +126,24 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     return _map(docs.withColumn(text, F.col(text).cast("string")), text, ids, pa.binary(), BinaryType(), convert)
 
 
+def encode_checked(docs: DataFrame, vocabulary: str, text: str = "text", coded: str = "coded") -> DataFrame:
+    """``docs`` with ``coded`` in place of the text: its ``ids``, and whether they decode to it (``exact``).
+
+    One pass does both, so no text is sent a second time.
+    """
+
+    def convert(texts: list) -> list[dict]:
+        c, out = codec(vocabulary), []
+        for t in texts:
+            ids = c.encode(t or "")
+            out.append({"ids": ids.astype("<u4").tobytes(), "exact": c.decode(ids) == (t or "")})
+        return out
+
+    kind = pa.struct([("ids", pa.binary()), ("exact", pa.bool_())])
+    sql_type = StructType([StructField("ids", BinaryType()), StructField("exact", BooleanType())])
+    return _map(docs.withColumn(text, F.col(text).cast("string")), text, coded, kind, sql_type, convert, keep=False)
+
+
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``tokens`` with the text that its ``ids`` stand for."""
 

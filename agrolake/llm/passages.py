@@ -53,7 +53,7 @@ _tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i up to n."""
+    """base**i and base**-i modulo 2**64 for i up to n; those for very long texts are not held."""
     held = _tables.get(base)
     if held is None or len(held[0]) <= n:
         size = max(n + 1, SLICE * 2)
@@ -62,7 +62,9 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             steps = np.full(size, factor, dtype=_U)
             steps[0] = 1
             pair.append(np.multiply.accumulate(steps))
-        held = _tables[base] = (pair[0], pair[1])
+        held = (pair[0], pair[1])
+        if size <= SLICE * 2:
+            _tables[base] = held
     return held
 
 

@@ -63,11 +63,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with whether they decode to its text."""
-    file = vocabulary("byte_bpe_50k.json")
-    encoded = bpe.decode(bpe.encode(docs, file), file)
-    return encoded.select(
-        "doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("exact"),
+    coded = bpe.encode_checked(docs.select("doc_id", "lang", "source", "text"), vocabulary("byte_bpe_50k.json"))
+    return coded.select(
+        "doc_id", "lang", "source", "coded.ids", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.exact"
     )
 
 
