@@ -4,16 +4,20 @@ Every source gets a target in words: its share of the total by weight, at most `
 its own size, with the excess passed on to the others by weight. A source whose target is r times
 its size gives every document ``floor(r)`` certain copies. The rest of the target is a sample without
 replacement of fixed size: documents are ranked by their random odds u / (1 - u) divided by their
-inclusion odds, and taken in that order until the words are reached. Inclusion odds are the source's
+inclusion odds, and taken in that order as long as they fit; one that is larger than what is missing
+is passed over, and the draw goes on behind it until no document fits. Inclusion odds are the source's
 remaining share f / (1 - f) times the document's own weight, so documents can be drawn with unequal
 probability and the sample still has the size asked for.
 
 The ranking needs no global sort. Words are summed per source and rank bucket; only the one bucket
-per source in which the target is crossed is sorted. Each source's cut is then a single rank, and a
-document decides for itself whether it is in. The last gap, smaller than one document, is closed by
-the one document left that fits it best.
+per source in which the target is crossed is sorted. The document at the crossing is passed over, and
+the same is done with the documents behind it that fit what is still missing. That shrinks by about
+half or more each time, so a few passes over ever fewer rows suffice. A source's draw is then a short
+list of ranks and sizes, by which a document decides for itself whether it is in. What is missing in
+the end is less than any document left; one more is added if that comes closer to the target.
 
-Randomness is a hash of the document id, so reruns agree and rows with the same id share their fate.
+Randomness is a hash of the document id, so reruns agree and rows with the same id, odds and size
+share their fate.
 
 Defined results for odd input: a document of NULL or zero size is never drawn and takes no words; a
 NULL source is a source of its own, last in order; an empty table gives an empty result; other input
@@ -69,6 +73,65 @@ def _rank(doc_id: Column, odds: Column, seed: int) -> Column:
     return F.when(odds > 0, random_odds / (random_odds + odds)).otherwise(1.0)
 
 
+def _drawn(steps: Column, rank: Column, n: Column) -> Column:
+    """Whether a document of ``n`` words is in: it fitted in the step that its rank belongs to."""
+    inside = F.exists(steps, lambda s: (rank > s["start"]) & (rank < s["cut"]) & (n <= s["gap"]))
+    return F.coalesce(inside, F.lit(False))
+
+
+def _steps(ranked: DataFrame) -> DataFrame:
+    """The draw of every (``source``, ``gap``) from its documents (``rank``, ``n``), step by step.
+
+    A step takes the documents between the ranks ``start`` and ``cut`` that have at most ``gap`` words;
+    together they have ``taken``. At ``cut`` stands the first that fits no more.
+    """
+    by_bucket = Window.partitionBy("source").orderBy("bucket")
+    in_order = Window.partitionBy("source").orderBy("rank")
+    over = F.col("upto") > F.col("gap")
+    left = ranked.withColumns({"start": F.lit(-1.0), "bucket": (F.col("rank") * BUCKETS).cast("int")})
+    left = stored(left.where("n <= gap"), "mixing-ranks")
+    steps = None
+    while steps is None or not left.isEmpty():
+        # The bucket in which each source crosses its gap, if it does, and the words before it.
+        reached = (
+            left.groupBy("source", "start", "gap", "bucket")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("upto", F.sum("n").over(by_bucket))
+            .groupBy("source", "start", "gap")
+            .agg(F.min(F.when(over, F.col("bucket"))).alias("at"), F.max(F.when(~over, F.col("upto"))).alias("before"))
+            .withColumn("before", F.coalesce("before", F.lit(0)))
+        )
+        r = reached.select(F.col("source").alias("s"), "at", "before")
+        # Rows with the same rank go together.
+        cuts = (
+            left.join(r, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("at")))
+            .groupBy("source", "gap", "before", "rank")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("upto", F.col("before") + F.sum("n").over(in_order))
+            .where(over)
+            .groupBy("source")
+            .agg(F.min("rank").alias("cut"), F.min(F.col("upto") - F.col("n")).alias("taken"))
+        )
+        step = stored(
+            reached.alias("r")
+            .join(cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")), "left")
+            .select(
+                "r.source", "start", "gap", F.coalesce("cut", F.lit(1.0)).alias("cut"),
+                F.coalesce("taken", "before").alias("taken"),
+            ),
+            "mixing-steps",
+        )
+        steps = step if steps is None else steps.unionByName(step)
+        c = step.select(F.col("source").alias("s"), "cut", (F.col("gap") - F.col("taken")).alias("missing"))
+        left = stored(
+            left.join(c, F.col("source").eqNullSafe(F.col("s")))
+            .where((F.col("rank") > F.col("cut")) & (F.col("n") <= F.col("missing")))
+            .select("source", "n", F.col("missing").alias("gap"), "rank", F.col("cut").alias("start"), "bucket"),
+            "mixing-ranks",
+        )
+    return steps
+
+
 def mix(
     docs: DataFrame,
     weigh,
@@ -107,60 +170,45 @@ def mix(
     )
 
     ranked = light.join(targets.alias("t"), light["source"].eqNullSafe(F.col("t.source"))).select(
-        "t.source", "id", "n", "rest", _rank(F.col("id"), F.col("own") * F.col("odds"), seed).alias("rank")
+        "t.source", "n", F.col("rest").alias("gap"), _rank(F.col("id"), F.col("own") * F.col("odds"), seed).alias("rank")
     ).where((F.col("rank") < 1) & (F.col("n") > 0))
-    ranked = ranked.withColumn("bucket", (F.col("rank") * BUCKETS).cast("int"))
-
-    # The bucket in which each source crosses its target, and the words taken before it.
-    by_bucket = Window.partitionBy("source").orderBy("bucket")
-    crossing = (
-        ranked.groupBy("source", "bucket")
-        .agg(F.sum("n").alias("n"), F.first("rest").alias("rest"))
-        .withColumn("upto", F.sum("n").over(by_bucket))
-        .where(F.col("upto") > F.col("rest"))
-        .groupBy("source")
-        .agg(F.min_by(F.struct("bucket", (F.col("upto") - F.col("n")).alias("before")), "bucket").alias("at"))
-        .select("source", "at.bucket", "at.before")
-    )
-    crossing = stored(crossing, "mixing-crossings")
-    inside = ranked.join(
-        crossing.select(F.col("source").alias("s"), F.col("bucket").alias("b"), "before"),
-        F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")),
+    steps = _steps(ranked)
+    draws = steps.groupBy("source").agg(
+        F.collect_list(F.struct("start", "cut", "gap")).alias("steps"),
+        F.min(F.col("gap") - F.col("taken")).alias("missing"),
     )
-    in_order = Window.partitionBy("source").orderBy("rank")
-    # Rows with the same id have the same rank and go together.
-    inside = inside.groupBy("source", "rank", "rest", "before").agg(F.sum("n").alias("n"))
-    cuts = (
-        inside.withColumn("upto", F.col("before") + F.sum("n").over(in_order))
-        .where(F.col("upto") > F.col("rest"))
-        .groupBy("source")
-        .agg(F.min("rank").alias("cut"), F.min(F.col("upto") - F.col("n")).alias("taken"))
+    draws = stored(
+        targets.alias("t")
+        .join(draws.alias("d"), F.col("t.source").eqNullSafe(F.col("d.source")), "left")
+        .select("t.*", "d.steps", F.coalesce("d.missing", "t.rest").alias("missing")),
+        "mixing-draws",
     )
-    cuts = stored(cuts, "mixing-cuts")
-    # Of the documents left out, the one that fills what is missing best, if any makes it better.
-    c = cuts.select(F.col("source").alias("s"), "cut", "taken")
-    gap = F.col("rest") - F.col("taken")
+    # Of the documents left out, the one that comes closest to the target, if any comes closer.
+    d = draws.select(F.col("source").alias("s"), "steps", "missing")
+    off = F.abs(F.col("missing") - F.col("n"))
     fillers = (
-        ranked.join(c, F.col("source").eqNullSafe(F.col("s")))
-        .where(F.col("id").isNotNull() & (F.col("rank") >= F.col("cut")) & (F.abs(gap - F.col("n")) < gap))
+        ranked.join(d, F.col("source").eqNullSafe(F.col("s")))
+        .where((F.col("n") < 2 * F.col("missing")) & ~_drawn(F.col("steps"), F.col("rank"), F.col("n")))
+        .groupBy("source", "missing", "rank", F.col("n").alias("each"))
+        .agg(F.sum("n").alias("n"))
+        .where(off < F.col("missing"))
         .groupBy("source")
-        .agg(F.min_by("id", F.struct(F.abs(gap - F.col("n")), "rank", "id")).alias("filler"))
+        .agg(F.min_by(F.struct("rank", "each"), F.struct(off, "rank", "each")).alias("filler"))
     )
     plan = stored(
-        targets.alias("t")
-        .join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
-        .join(fillers.alias("f"), F.col("t.source").eqNullSafe(F.col("f.source")), "left")
-        .select(F.struct("t.*", "c.cut", "f.filler").alias("__plan")),
+        draws.alias("d")
+        .join(fillers.alias("f"), F.col("d.source").eqNullSafe(F.col("f.source")), "left")
+        .select(F.struct("d.*", "f.filler").alias("__plan")),
         "mixing-plan",
     )
 
     p = F.col("__plan")
     joined = docs.join(plan, F.col(source).eqNullSafe(p["source"]))
     rank = _rank(F.col(doc_id), own * p["odds"], seed)
-    # Without a cut the sample takes all that can be drawn.
-    drawn = (rank < F.coalesce(p["cut"], F.lit(1.0))) | F.coalesce(F.col(doc_id) == p["filler"], F.lit(False))
-    drawn = F.coalesce(drawn, F.lit(False)) & (p["rest"] > 0) & (rank < 1)
-    copies = F.when(F.coalesce(F.col(size), F.lit(0)) > 0, p["whole"] + drawn.cast("int")).otherwise(0)
+    n = F.coalesce(F.col(size), F.lit(0)).cast("long")
+    filler = F.coalesce((rank == p["filler"]["rank"]) & (n == p["filler"]["each"]), F.lit(False))
+    drawn = (_drawn(p["steps"], rank, n) | filler) & (rank < 1)
+    copies = F.when(n > 0, p["whole"] + drawn.cast("int")).otherwise(0)
     return joined.withColumns(
         {"source_size": p["words"].cast("long"), "target": p["target"], "copies": copies}
     ).drop("__plan")

@@ -99,12 +99,25 @@ def test_mix_reaches_targets(docs):
     for group in by_source.values():
         assert group[0].target <= 3 * group[0].source_size
         # The last gap is closed by one document, so half of the largest is the worst case.
-        off = abs(sum(r["size"] * r.copies for r in group) - group[0].target)
-        assert off <= max(r["size"] for r in group) / 2
+        off = sum(r["size"] * r.copies for r in group) - group[0].target
+        assert abs(off) <= max(r["size"] for r in group) / 2
+        # No document left out would bring the source closer to its target.
+        whole = group[0].target // group[0].source_size
+        assert all(abs(off + r["size"]) >= abs(off) for r in group if r.copies == whole)
     again = mixing.mix(sized.repartition(3), mixing.cyclic_weights).collect()
     assert {r.doc_id: r.copies for r in rows} == {r.doc_id: r.copies for r in again}
 
 
+def test_long_documents_do_not_end_the_draw(spark):
+    sizes = [100 + 37 * k % 600 for k in range(400)] + [60_000, 90_000, 2_000, 5_000]
+    rows = [(k, "a", n) for k, n in enumerate(sizes)] + [(k + 1000, "b", 100) for k in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    alike = lambda sources: sources.withColumn("weight", F.lit(1.0))
+    got = [r for r in mixing.mix(table, alike, seed=2).collect() if r.source == "a"]
+    off = abs(sum(r["size"] * r.copies for r in got) - got[0].target)
+    assert off <= min(r["size"] for r in got if not r.copies) / 2
+
+
 def test_excess_is_shared_by_weight(spark):
     table = spark.createDataFrame([("a", 10, 6.0), ("b", 100, 1.0), ("c", 100, 2.0)], "source string, words long, weight double")
     got = {r.source: r.target for r in mixing.share_out(table, 3).collect()}
