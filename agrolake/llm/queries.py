@@ -70,7 +70,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as a WARC record, written to archives and read back from them."""
     pages = _table(spark, folder, "pages")
     archive = work_dir(spark, "warc")
-    warc.write_archives(pages, archive, ARCHIVE_DATE, shard_bytes=16 << 20)
+    warc.write_archives(pages, archive, ARCHIVE_DATE, shard_bytes=16 << 20, roll_bytes=1 << 20)
     return warc.read_archives(spark, archive).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

@@ -1,16 +1,27 @@
 """Chat, archives, URL rules and vectors: exact round trips and brute force over small rows."""
 
 import hashlib
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from agrolake.llm import chat, embeddings, urls, warc
-from agrolake.session import work_dir
+from agrolake.llm import chat, embeddings, queries, urls, warc
+from agrolake.session import checkpoint_root, work_dir
 
 CHAT = "conv_id long, turn long, role string, text string"
 
 
+def test_page_archive_rolls_its_files(spark, tmp_path):
+    # Made-up pages of hex digits, which pack to about half: 6 MB in one shard.
+    html = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda k: F.sha2(F.concat_ws("-", "id", k), 256)), "")
+    pages = spark.range(64).select(F.col("id").alias("page_id"), F.lit("http://a.org/").alias("url"), html.alias("html"))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    before = set(Path(checkpoint_root(spark)).rglob("*-0001.warc.gz"))
+    assert queries.page_archive(spark, str(tmp_path)).count() == 64
+    assert set(Path(checkpoint_root(spark)).rglob("*-0001.warc.gz")) - before
+
+
 def test_chat_comes_back(spark):
     # Made-up turns that look like parts of the template.
     rows = [
