@@ -8,8 +8,9 @@ Vectors that meet are compared by cosine in double precision; only pairs at or a
 become links.
 
 Large indexes need more buckets, so above a million vectors two corners are combined, with more
-tables and visits to keep the recall. Measured on random pairs whose cosine is exactly 0.9, the worst
-case, both settings find 99.6% or more of all links; at 0.98 they find all.
+tables and visits to keep the recall. Longer vectors share corners less often and get more tables.
+Measured on random pairs whose cosine is exactly 0.9, the worst case, both settings find 99.6% or more
+of all links at 64 components, and 99.8% of 500 pairs at 1,024.
 
 Equal vectors are one item with a number of copies. A pair that meets in several places is counted in
 one of them, which each place works out alone, so no list of pairs is ever written.
@@ -22,7 +23,7 @@ of each other; a vector without an id links with nothing; an empty table gives a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,15 @@ class Setting:
 
 SMALL, LARGE = Setting(1, 4, 2), Setting(2, 6, 4)
 LARGE_FROM = 1_000_000
+#: Up to this many components the settings' own number of tables is enough.
+SHORT = 64
+
+
+def setting_for(items: int, length: int) -> Setting:
+    """The setting for so many vectors of up to ``length`` components."""
+    setting = LARGE if items > LARGE_FROM else SMALL
+    doublings = max(0, (length - 1).bit_length() - (SHORT - 1).bit_length())
+    return replace(setting, tables=-(-setting.tables * (4 + doublings) // 4))
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -180,7 +190,7 @@ def near_duplicates(
         rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("item"), F.count("*").alias("copies")),
         "vectors",
     )
-    setting = LARGE if items.count() > LARGE_FROM else SMALL
+    setting = setting_for(*items.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first())
     kind = items.schema["vector"].dataType.simpleString()
     seen = items.mapInArrow(
         _visit(setting), f"bucket long, item long, copies long, vector {kind}, marks binary, home boolean"

@@ -4,6 +4,7 @@ import hashlib
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from agrolake.llm import chat, embeddings, queries, urls, warc
@@ -22,6 +23,18 @@ def test_page_archive_rolls_its_files(spark, tmp_path):
     assert set(Path(checkpoint_root(spark)).rglob("*-0001.warc.gz")) - before
 
 
+def test_long_vectors_meet():
+    rng = np.random.default_rng(0)
+    a, b = rng.normal(size=(2, 500, 1024))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(0.19) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    for items in (1000, 2_000_000):
+        x, y = (embeddings.probes(v, embeddings.setting_for(items, 1024)) for v in (a, b))
+        met = ((x[:, :, :1] == y) | (y[:, :, :1] == x)).any(axis=(1, 2)).mean()
+        assert met >= 0.985
+
+
 def test_chat_comes_back(spark):
     # Made-up turns that look like parts of the template.
     rows = [
@@ -86,7 +99,9 @@ def test_url_cascade_is_exact(spark):
     assert sorted(r.key for r in listed) == sorted(keys[:200])
 
 
-def test_vector_links(spark):
+@pytest.mark.parametrize("large_from", [embeddings.LARGE_FROM, 0])
+def test_vector_links(spark, monkeypatch, large_from):
+    monkeypatch.setattr(embeddings, "LARGE_FROM", large_from)
     rng = np.random.default_rng(0)
     rows = []
     for _ in range(120):
