@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agrolake.sinks.lake import stored
 
-__all__ = ["block_count", "partitions", "split_hot_buckets", "stored", "words"]
+__all__ = ["block_count", "block_of", "partitions", "split_hot_buckets", "stored", "words"]
 
 #: The six ASCII white-space characters; everything else belongs to words.
 SPACES = " \t\n\x0b\f\r"
@@ -33,6 +33,11 @@ def block_count(docs: DataFrame, text: str, block_chars: int = BLOCK_CHARS) -> i
     return max(1, math.ceil(chars / block_chars))
 
 
+def block_of(doc_id: str, text: str, n_blocks: int) -> Column:
+    """The block of a document. The text counts too: rows without an id, or with a shared one, spread out."""
+    return F.pmod(F.xxhash64(doc_id, text), F.lit(n_blocks)).cast("int")
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

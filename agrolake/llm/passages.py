@@ -18,8 +18,8 @@ The work has four steps, each linear in the corpus and held in blocks of bounded
 4. *Cut.* The positions to cut return to their blocks.
 
 Defined results for odd input: a NULL or empty text has no words and comes back empty; a text
-shorter than a window is never cut; rows with the same id count as one after the other, in text
-order; a very long text stays whole within its block; an empty table gives an empty result. All
+shorter than a window is never cut; rows with the same id count as one after the other, in the
+order of a hash of their texts; rows without an id come last; a very long text stays whole within its block; an empty table gives an empty result. All
 other columns pass through.
 """
 
@@ -34,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import block_count, stored
+from agrolake.llm.common import block_count, block_of, stored
 
 WINDOW = 20
 PHRASE = 8
@@ -181,7 +181,7 @@ PHRASES = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("hashes", pa
 FOUND = pa.schema([("block", pa.int32()), ("hashes", pa.binary())])
 WINDOWS = pa.schema(
     [("shard", pa.int32()), ("block", pa.int32())]
-    + [(n, pa.binary()) for n in ("hash", "more", "id", "start", "at", "known")]
+    + [(n, pa.binary()) for n in ("hash", "more", "id", "mark", "start", "at", "known")]
 )
 CUTS = pa.schema([("block", pa.int32()), ("at", pa.binary())])
 
@@ -234,7 +234,7 @@ def _recurring(table: pa.Table) -> pa.Table:
 
 
 def _in_order(docs: pa.Table, doc_id: str, text: str) -> pa.Table:
-    return docs.sort_by([(doc_id, "ascending"), (text, "ascending")]).combine_chunks()
+    return docs.sort_by([(doc_id, "ascending"), ("__mark", "ascending"), (text, "ascending")]).combine_chunks()
 
 
 def _locate(words: Words, at: np.ndarray) -> np.ndarray:
@@ -289,14 +289,15 @@ def _windows_of(n_blocks: int, doc_id: str, text: str):
         first = ~again
         windows, h, more = windows[first], h[first], more[first]
         doc = words.doc[windows]
-        ids = np.asarray(docs[doc_id].fill_null(np.iinfo(np.int64).min)).astype(np.int64)[doc]
+        ids = np.asarray(docs[doc_id].fill_null(np.iinfo(np.int64).max)).astype(np.int64)[doc]
+        mark = np.asarray(docs["__mark"]).astype(np.int64)[doc]
         start = (windows - np.searchsorted(words.doc, doc)).astype(np.int32)
         shard = (h % _U(n_blocks)).astype(np.int32)
         rows = [
             (key[0], block, *packed, b"")
-            for key, packed in _packed([shard], [h, more, ids, start, windows.astype(np.int32)])
+            for key, packed in _packed([shard], [h, more, ids, mark, start, windows.astype(np.int32)])
         ]
-        rows.append((block % n_blocks, block, b"", b"", b"", b"", b"", known.tobytes()))
+        rows.append((block % n_blocks, block, b"", b"", b"", b"", b"", b"", known.tobytes()))
         return _table(rows, WINDOWS)
 
     return run
@@ -305,12 +306,12 @@ def _windows_of(n_blocks: int, doc_id: str, text: str):
 def _not_first(table: pa.Table) -> pa.Table:
     """Of the windows of one shard, those with an equal before them, for each block."""
     h, row = _unpack(table, "hash", _U)
-    more, ids, start, at = (
+    more, ids, marks, start, at = (
         _unpack(table, name, kind)[0]
-        for name, kind in (("more", _U), ("id", np.int64), ("start", np.int32), ("at", np.int32))
+        for name, kind in (("more", _U), ("id", np.int64), ("mark", np.int64), ("start", np.int32), ("at", np.int32))
     )
     blocks = np.asarray(table["block"])
-    order = np.lexsort((start, ids, more, h))
+    order = np.lexsort((start, marks, ids, more, h))
     h, more = h[order], more[order]
     later = np.zeros(len(h), dtype=bool)
     later[1:] = (h[1:] == h[:-1]) & (more[1:] == more[:-1])
@@ -363,7 +364,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     docs = docs.drop("n_words", "n_removed").withColumn(doc_id, F.col(doc_id).cast("long"))
     n_blocks = block_count(docs, text)
-    block = F.pmod(F.xxhash64(doc_id), F.lit(n_blocks)).cast("int")
+    block = block_of(doc_id, text, n_blocks)
 
     phrases = docs.select(F.col(text).alias("text"), block.alias("block")).mapInArrow(
         _phrases_of(n_blocks), "shard int, block int, hashes binary"
@@ -372,14 +373,14 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         phrases.groupBy("shard").applyInArrow(_recurring, "block int, hashes binary"), "recurring-phrases"
     )
 
-    blocks = docs.withColumn("__block", block).repartition(n_blocks, "__block")
+    blocks = docs.withColumns({"__block": block, "__mark": F.xxhash64(text)}).repartition(n_blocks, "__block")
     located = (
-        blocks.select(doc_id, text, "__block")
+        blocks.select(doc_id, text, "__block", "__mark")
         .groupBy("__block")
         .cogroup(found.groupBy("block"))
         .applyInArrow(
             _windows_of(n_blocks, doc_id, text),
-            "shard int, block int, hash binary, more binary, id binary, start binary, at binary, known binary",
+            "shard int, block int, hash binary, more binary, id binary, mark binary, start binary, at binary, known binary",
         )
     )
     cuts = located.groupBy("shard").applyInArrow(_not_first, "block int, at binary")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrolake.llm import bpe, lattice, mixing, passages, quality, simhash
-from agrolake.llm.common import words
+from agrolake.llm.common import block_of, words
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, size long, __block string"
@@ -63,6 +63,25 @@ def test_repeated_passages(docs, monkeypatch, block_chars):
         assert WORD.findall(row.text) == [w for k, w in enumerate(found) if k not in gone]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_without_own_ids_spread_over_blocks(spark, docs, monkeypatch, doc_id):
+    shared = docs.withColumn("doc_id", F.lit(doc_id).cast("long"))
+    assert shared.select(block_of("doc_id", "text", 8)).distinct().count() > 4
+    whole = passages.block_count
+    monkeypatch.setattr(passages, "block_count", lambda d, t: whole(d, t, 500))
+    seen, expected = set(), []
+    for row in shared.select("text").orderBy(F.xxhash64("text")).collect():
+        found, gone = WORD.findall(row.text or ""), set()
+        for i in range(len(found) - 19):
+            window = tuple(found[i : i + 20])
+            if window in seen:
+                gone.update(range(i, i + 20))
+            seen.add(window)
+        expected.append((len(found), " ".join(w for k, w in enumerate(found) if k not in gone)))
+    got = [(r.n_words, " ".join(WORD.findall(r.text))) for r in passages.cut_repeats(shared).collect()]
+    assert sorted(got) == sorted(expected)
+
+
 def test_simhash_groups(spark, docs):
     rows = simhash.near_duplicates(simhash.fingerprints(docs, shingle=4), 4).collect()
     marks = {r.id: r.fingerprint & (1 << 64) - 1 for r in rows}
