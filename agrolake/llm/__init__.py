@@ -13,4 +13,7 @@ One module per operation. Each operator takes DataFrames and column names and re
 * ``lattice``    — text probability over all subword segmentations
 * ``urls``       — allow and block rules for URLs, held in Bloom filter cascades
 * ``embeddings`` — near-duplicate vectors by cross-polytope hashing
+* ``infilling``  — texts rearranged for filling gaps
+* ``tries``      — openings that conversations share
+* ``sketches``   — document fingerprints that tell how much of one text stands in another
 """

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.llm import bpe, chat, embeddings, lattice, mixing, passages, simhash, urls, warc
+from agrolake.llm import bpe, chat, embeddings, infilling, lattice, mixing, passages, simhash, sketches, tries, urls, warc
 from agrolake.llm import quality as rules
 from agrolake.llm.common import words
 from agrolake.session import work_dir
@@ -143,3 +143,53 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), "kept", "failed_rules",
     )
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling gaps, with digests of the result and of the text restored."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    made = infilling.fill_in_middle(docs, seed=7)
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def sketch_report(rows: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of edited versions, and how like they are to each other and to the next text."""
+    marked = rows.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *(sketches.sketch(c).alias(c) for c in ("text", "edited", "next_text")),
+    )
+    return marked.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        sketches.as_text(F.col("text")).alias("fingerprint"),
+        sketches.as_text(F.col("edited")).alias("edited_fingerprint"),
+        sketches.containment(F.col("text"), F.col("edited")).alias("near_edited"),
+        sketches.containment(F.col("text"), F.col("next_text")).alias("near_next"),
+    )
+
+
+def opening_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct opening of the conversations: who shares it, what follows it and what sharing saves."""
+    trie = tries.prefix_trie(turns, conversations)
+    digests = tries.id_digests(trie.ends).select(F.struct("high", "low").alias("node"), "digest")
+    return trie.nodes.join(digests, "node", "left").select(
+        F.col("conv").alias("conv_id"),
+        "depth",
+        F.col("parent_conv").alias("parent_conv_id"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
