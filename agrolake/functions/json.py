@@ -19,6 +19,7 @@ TIMESTAMP). A missing key and a JSON null both give NULL.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -119,3 +120,48 @@ def decode_objects(
         values.append(value.alias(prefix + name))
     packed = F.struct(F.coalesce(valid, F.lit(False)).alias(valid_col), *values)
     return parsed.select(*keep, F.inline(F.array(packed)))
+
+
+# A JSON string; possessive, so that long texts need no backtracking.
+STRING = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
+
+
+def _member(name: str) -> str:
+    """A regular expression for a member of that name whose value is no object or array."""
+
+    def letter(c: str) -> str:  # JSON may also spell it by its code
+        code = "".join(f"[{d}{d.upper()}]" if d.isalpha() else d for d in f"{ord(c):04x}")
+        return rf"(?:{c}|\\u{code})"
+
+    return rf'"{"".join(map(letter, name))}"\s*:\s*(?:{STRING}|[^\s"{{}}\[\],]++)'
+
+
+def with_text_field(text: Column, name: str, value: str) -> Column:
+    """The JSON object ``text`` with its key ``name`` set to the string ``value``.
+
+    The rest stays as it is written: unknown keys, nulls, the digits of numbers. Keys of that name in
+    inner objects are left alone. ``name`` consists of letters, digits and underscores, ``text`` starts
+    with ``{``, and the old value, if any, is no object or array.
+    """
+    new = f"{json.dumps(name)}: {json.dumps(value)}"
+    members = F.regexp_extract_all(text, F.lit(_member(name)), F.lit(0))
+    around = F.split(text, _member(name))
+
+    def opened(part: Column) -> Column:
+        bare = F.regexp_replace(part, STRING, "")
+        count = lambda signs: F.length(F.regexp_replace(bare, rf"[^{signs}]", ""))
+        return count(r"{\[") - count(r"}\]")
+
+    def outermost(n: Column) -> Column:
+        before = F.slice(around, F.lit(1), n + 1)
+        return F.aggregate(before, F.lit(0), lambda depth, part: depth + opened(part)) == 1
+
+    set_members = F.transform(members, lambda m, n: F.when(outermost(n), F.lit(new)).otherwise(m))
+    edited = F.array_join(
+        F.transform(around, lambda part, n: F.concat(F.when(n > 0, F.get(set_members, n - 1)).otherwise(""), part)), ""
+    )
+    rest = F.substring(text, F.lit(2), F.length(text))
+    comma = F.when(rest.rlike(r"^\s*}"), "").otherwise(", ")
+    added = F.concat(F.lit("{" + new), comma, rest)
+    held = F.exists(F.transform(members, lambda m, n: outermost(n)), lambda is_outer: is_outer)
+    return F.when(held, edited).otherwise(added)

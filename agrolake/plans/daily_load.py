@@ -1,4 +1,4 @@
-"""The nightly KPI load: quality gate → increment → join → KPIs → three sinks → mark → audit.
+"""The nightly KPI load: quality gate → increment → join → KPIs → audit → three sinks → mark.
 
 Stores, all under one root:
 
@@ -71,10 +71,10 @@ class KpiStore:
 
 
 class ShrunkTargetError(RuntimeError):
-    """A load left the KPI dataset with fewer rows than before; ``audit`` has the figures."""
+    """A load would leave the KPI dataset with fewer rows than before; ``audit`` has the figures."""
 
     def __init__(self, audit: Row):
-        super().__init__(f"the KPI dataset shrank from {audit['rows_before']} to {audit['rows_after']} rows")
+        super().__init__(f"the KPI dataset would shrink from {audit['rows_before']} to {audit['rows_after']} rows")
         self.audit = audit
 
 
@@ -150,8 +150,9 @@ def daily_kpi_load(
     date is loaded. ``lookback_days`` recomputes that many whole dates before the mark, so rows
     that arrived late for dates already loaded are taken in; the mark itself never moves back.
 
-    A load that leaves fewer rows than it found raises ``ShrunkTargetError`` before the table, the
-    summary and the mark are written. A look-back reload may remove rows.
+    A load that would leave fewer rows than it found raises ``ShrunkTargetError`` before anything is
+    written, so a retry finds the same target and stops as well until the sources are repaired. A
+    look-back reload may remove rows.
     """
     if quality_gate:
         quality_run(
@@ -181,10 +182,12 @@ def daily_kpi_load(
     if joined.isEmpty():
         return LoadResult("empty_join", mark_before, mark_before, profile=profile)
 
-    write_kpi_rows(joined, store, effective)
-    stored = read_dataset(spark, store)
+    # The audit counts what the dataset will hold: rows up to the mark, which stay, and the new ones.
+    planned = joined.select("date_obs", "created_at")
+    if existing is not None and effective is not None:
+        planned = planned.unionByName(existing.where(F.col("date_obs") <= F.lit(effective)).select(*planned.columns))
     audit = increments.load_audit(
-        stored,
+        planned,
         rows_before,
         profile["farm_candidates"],
         profile["market_candidates"],
@@ -193,6 +196,10 @@ def daily_kpi_load(
     figures = audit.first()
     if figures["audit_status"] == "error" and lookback_days == 0:
         raise ShrunkTargetError(figures)
+    audit = spark.createDataFrame([figures], audit.schema)
+
+    write_kpi_rows(joined, store, effective)
+    stored = read_dataset(spark, store)
     loaded = increments.increment(stored, "date_obs", effective)
 
     candidates = kpi.kpi_table_rows(loaded)

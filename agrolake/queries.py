@@ -7,7 +7,7 @@ return what they stored, read back.
 
 The nightly jobs run with the fixed parameters below, so their results are reproducible: the
 KPI load takes the farm and market rows after the 2025-09-30 mark at 02:00 UTC on 2026-01-02, and
-the quality run is stamped 01:30 UTC that night with 2025-07-01 as the day whose eve it checks.
+the quality run takes place at 01:30 UTC on 2025-07-01.
 """
 
 from __future__ import annotations
@@ -29,12 +29,13 @@ from agrolake.session import pin_utc, work_dir
 from agrolake.sources import field_log, topic
 from agrolake.sources.lake import read_layer, read_table, table_path
 from agrolake.streaming import alerts as streams
+from agrolake.streaming import ingest, live_history
 
 LOAD_MARK = date(2025, 9, 30)
 LOAD_RUN_TS = datetime(2026, 1, 2, 2, 0, 0, tzinfo=timezone.utc)
 LOOKBACK_DAYS = 7
-QUALITY_RUN_TS = datetime(2026, 1, 2, 1, 30, 0, tzinfo=timezone.utc)
-QUALITY_TODAY = date(2025, 7, 1)
+QUALITY_RUN_TS = datetime(2025, 7, 1, 1, 30, 0, tzinfo=timezone.utc)
+QUALITY_TODAY = QUALITY_RUN_TS.date()
 REPLAY_FIRST, REPLAY_LAST = date(2025, 1, 2), date(2026, 1, 31)
 SENSOR_PEEK = 100
 SENSOR_DETECTOR_READ = 150
@@ -570,3 +571,21 @@ def field_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw field topic as archived by the streaming job, read back with its files."""
     return streams.raw_archive(spark, _field_stream(spark, data_dir))
+
+
+def sensor_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the raw topic taken in as device responses: stamped, published, and read back."""
+    pin_utc(spark)
+    layout = streams.StreamLayout(work_dir(spark, "sensor-ingest"))
+    source = streams.sensor_source(spark, table_path(data_dir, "sensor_raw"))
+    streams.run_to_end(ingest.sensor_ingest_stream(source, layout))
+    return ingest.ingested(spark, layout)
+
+
+def sensor_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 10,000 readings as the streaming job has stored them after the whole topic."""
+    pin_utc(spark)
+    layout = streams.StreamLayout(work_dir(spark, "sensor-history"))
+    source = streams.sensor_source(spark, table_path(data_dir, "sensor_raw"))
+    streams.run_to_end(live_history.history_stream(source, layout))
+    return live_history.history(spark, layout)

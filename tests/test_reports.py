@@ -145,9 +145,13 @@ def test_a_shrunken_target_stops_the_load_before_the_mark_moves(spark, tmp_path)
     one, two = date(2025, 1, 1), date(2025, 1, 2)
     store = KpiStore(str(tmp_path / "kpi"))
     daily_kpi_load(spark, *load_rows(spark, [one, one, two]), store, NOON, quality_gate=False)
-    with pytest.raises(ShrunkTargetError):
-        daily_kpi_load(spark, *load_rows(spark, [one, two]), store, NOON, mark=date(2024, 12, 31), quality_gate=False)
-    assert current_mark(spark, store) == two
+    for _ in range(3):  # a retry finds the target as it was
+        with pytest.raises(ShrunkTargetError):
+            daily_kpi_load(spark, *load_rows(spark, [one, two]), store, NOON, mark=date(2024, 12, 31), quality_gate=False)
+        assert current_mark(spark, store) == two
+    repaired = load_rows(spark, [one, one, two, two])
+    result = daily_kpi_load(spark, *repaired, store, NOON, mark=date(2024, 12, 31), quality_gate=False)
+    assert result.audit.first()["rows_after"] == read_dataset(spark, store).count() == 4
     # A look-back reload may remove rows, and clears a date that has none any more.
     result = daily_kpi_load(spark, *load_rows(spark, [two]), store, NOON, mark=two, lookback_days=5, quality_gate=False)
     assert result.status == "loaded" and [r.date_obs for r in read_dataset(spark, store).collect()] == [two]
