@@ -15,9 +15,9 @@ The loss mask is a list of (start, chars) spans over ``formatted``: the assistan
 headers and end marks.
 
 Defined results for odd input: a NULL text or role is empty; a NULL turn number comes first; turns
-with the same number are ordered by role and text; repeated rows are repeated turns; a NULL
-conversation id is a conversation of its own. Other input columns are ignored. A conversation becomes
-one value, so it must fit in one (Spark's limit is 2 GB).
+with the same number are ordered by role and text; repeated rows are repeated turns; a turn without a
+conversation id is a conversation of its own, together with turns that equal it. Other input columns are
+ignored. A conversation becomes one value, so it must fit in one (Spark's limit is 2 GB).
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ def parse(formatted: Column) -> Column:
     def turn(piece: Column) -> Column:
         name = F.regexp_extract(piece, r"^### ([^:]*): ", 1)
         body = F.substring(piece, F.length(name) + F.lit(7), F.length(piece))
-        legal = ~body.rlike(rf"(?<!\\){CONTROL}")
+        # Read like the escapes, from left to right: "####" is a control string and a sign.
+        legal = ~F.regexp_replace(body, rf"\\+{CONTROL}", " ").rlike(CONTROL)
         return F.struct(_role(name).alias("role"), F.when(legal, unescape(body)).alias("text"))
 
     pieces = F.split(formatted, END)
@@ -74,6 +75,7 @@ def format_chat(
         F.coalesce(F.col(role), F.lit("")).alias("role"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
+    rows = rows.withColumn("alone", F.when(F.col("id").isNull(), F.xxhash64("turn", "role", "text")))
     # One turn alone, as it stands: does the parser give it back?
     plain = parse(F.concat(_header(F.col("role")), F.col("text"), F.lit(END)))
     rows = rows.withColumn("back", plain)
@@ -82,10 +84,11 @@ def format_chat(
         "body", F.when(F.col("back").eqNullSafe(source), F.col("text")).otherwise(escape(F.col("text")))
     ).withColumn("head", _header(F.col("role")))
 
-    order = Window.partitionBy("id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("id", "alone").orderBy("turn", "role", "text")
     chars = F.length("head") + F.length("body") + len(END)
     placed = rows.select(
         "id",
+        "alone",
         F.row_number().over(order).alias("n"),
         (F.sum(chars).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("body") - len(END)).alias("start"),
         F.length("body").cast("long").alias("chars"),
@@ -94,7 +97,7 @@ def format_chat(
         "text",
         F.concat("head", "body", F.lit(END)).alias("piece"),
     )
-    whole = placed.groupBy("id").agg(
+    whole = placed.groupBy("id", "alone").agg(
         F.array_sort(F.collect_list(F.struct("n", "start", "chars", "trained", "role", "text", "piece"))).alias("turns")
     )
     whole = whole.select(

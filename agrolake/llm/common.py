@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agrolake.sinks.lake import stored
 
-__all__ = ["block_count", "block_of", "partitions", "split_hot_buckets", "stored", "words"]
+__all__ = ["block_count", "block_of", "own_ids", "partitions", "split_hot_buckets", "stored", "task_count", "words"]
 
 #: The six ASCII white-space characters; everything else belongs to words.
 SPACES = " \t\n\x0b\f\r"
@@ -42,6 +42,27 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def own_ids(docs: DataFrame, doc_id: str, tie: Column) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that tells its rows apart: ``doc_id``, if it does.
+
+    Else the rows are numbered in the order of their ids, those with the same id or none by ``tie``, and
+    stored, so that the numbers stay the same.
+    """
+    rows, ids = docs.agg(F.count("*"), F.countDistinct(doc_id)).first()
+    if ids == rows:
+        return docs, doc_id
+    ordered = docs.orderBy(F.col(doc_id).asc_nulls_last(), tie)
+    return stored(ordered.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows"), "__row"
+
+
+def task_count(spark: SparkSession, blocks: int) -> int:
+    """Tasks for so many blocks: one each, as long as the session's shuffle setting allows for them.
+
+    Beyond that a task takes several blocks, one after the other.
+    """
+    return min(blocks, 50 * partitions(spark))
+
+
 def split_hot_buckets(rows: DataFrame, limit: int) -> DataFrame:
     """Spread the comparisons of large buckets over several tasks, losing none.
 

@@ -190,9 +190,15 @@ def near_duplicates(
         rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("item"), F.count("*").alias("copies")),
         "vectors",
     )
+    # Different vectors may share an id: then numbers in the order of the ids tell them apart.
+    n_items, n_ids = items.agg(F.count("*"), F.countDistinct("item")).first()
+    items = items.withColumn("first_id", F.col("item"))
+    if n_ids < n_items:
+        ordered = items.orderBy("item", F.xxhash64("vector"))
+        items = stored(ordered.withColumn("item", F.monotonically_increasing_id()), "vectors")
     setting = setting_for(*items.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first())
     kind = items.schema["vector"].dataType.simpleString()
-    seen = items.mapInArrow(
+    seen = items.drop("first_id").mapInArrow(
         _visit(setting), f"bucket long, item long, copies long, vector {kind}, marks binary, home boolean"
     )
     parts = split_hot_buckets(seen, BUCKET_ROWS).repartition(partitions(vectors.sparkSession), "bucket", "part")
@@ -209,6 +215,9 @@ def near_duplicates(
             F.coalesce("component", "item").alias("component"),
         )
     )
+    if n_ids < n_items:
+        names = items.select(F.col("item").alias("component"), "first_id")
+        classes = classes.join(names, "component").select("vector", "n_links", F.col("first_id").alias("component"))
     return rows.join(classes, "vector", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component")
     )

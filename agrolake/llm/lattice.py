@@ -31,7 +31,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import block_count, block_of, stored
+from agrolake.llm.common import block_count, block_of, stored, task_count
 
 WORD_START = "▁"
 #: Taken from each training word's count and given to the subword lattice.
@@ -215,7 +215,9 @@ def score_texts(
     rows = docs.select(
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
-    blocks = rows.withColumn("block", block_of("id", "text", n_blocks)).repartition(n_blocks, "block")
+    blocks = rows.withColumn("block", block_of("id", "text", n_blocks)).repartition(
+        task_count(docs.sparkSession, n_blocks), "block"
+    )
     asked = stored(blocks.groupBy("block").applyInArrow(_count, "block int, word string, n long"), "block-words")
     words = stored(asked.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()

@@ -16,8 +16,8 @@ half or more each time, so a few passes over ever fewer rows suffice. A source's
 list of ranks and sizes, by which a document decides for itself whether it is in. What is missing in
 the end is less than any document left; one more is added if that comes closer to the target.
 
-Randomness is a hash of the document id, so reruns agree and rows with the same id, odds and size
-share their fate.
+Randomness is a hash of the document id, so reruns agree. Where ids are missing or shared, rows are
+numbered first and each has its own luck, equal ones too.
 
 Defined results for odd input: a document of NULL or zero size is never drawn and takes no words; a
 NULL source is a source of its own, last in order; an empty table gives an empty result; other input
@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import stored
+from agrolake.llm.common import own_ids, stored
 
 #: Rank buckets per source; the sorted one holds about this fraction of a source's documents.
 BUCKETS = 1 << 14
@@ -147,6 +147,8 @@ def mix(
     ``weigh`` takes one row per (source, words) and adds each source's ``weight``. ``weight`` names a
     column with the documents' own relative odds; without it all documents of a source are alike.
     """
+    columns = docs.columns
+    docs, doc_id = own_ids(docs, doc_id, F.xxhash64(*columns))
     own = F.coalesce(F.col(weight).cast("double"), F.lit(0.0)) if weight else F.lit(1.0)
     light = stored(
         docs.select(
@@ -211,4 +213,4 @@ def mix(
     copies = F.when(n > 0, p["whole"] + drawn.cast("int")).otherwise(0)
     return joined.withColumns(
         {"source_size": p["words"].cast("long"), "target": p["target"], "copies": copies}
-    ).drop("__plan")
+    ).drop("__plan", *{doc_id}.difference(columns))

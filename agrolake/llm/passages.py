@@ -10,7 +10,7 @@ The work has four steps, each linear in the corpus and held in blocks of bounded
    the one with the smallest hash. Equal windows have equal phrases, so only a phrase that occurs
    twice somewhere can belong to a repeated passage. Phrase hashes are shuffled packed into arrays.
 2. *Locate.* Each block of documents compiles the recurring phrases it contains into an Aho-Corasick
-   automaton and streams its documents through it. All automata together are the sharded index; none
+   automaton, in which a word is two letters, and streams its documents through it. All automata together are the sharded index; none
    is larger than its block, and each document passes through one.
 3. *Compare.* Windows around located phrases are compared across blocks by 128-bit hash; the first
    in the corpus stays. Copies within a block are settled there, so a passage that a third of all
@@ -19,8 +19,8 @@ The work has four steps, each linear in the corpus and held in blocks of bounded
 
 Defined results for odd input: a NULL or empty text has no words and comes back empty; a text
 shorter than a window is never cut; rows with the same id count as one after the other, in the
-order of a hash of their texts; rows without an id come last; a very long text stays whole within its block; an empty table gives an empty result. All
-other columns pass through.
+order of a hash of their texts; rows without an id come last; a very long text stays whole within its
+block; an empty table gives an empty result. All other columns pass through.
 """
 
 from __future__ import annotations
@@ -34,16 +34,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import block_count, block_of, stored
+from agrolake.llm import common
+from agrolake.llm.common import block_of, stored, task_count
 
 WINDOW = 20
 PHRASE = 8
+#: Text of one block, in bytes. A block's words take about thirty times as much while they are compared.
+BLOCK_BYTES = 8_000_000
 #: Phrases per window.
 SPAN = WINDOW - PHRASE + 1
 #: Documents are hashed in slices of about this many bytes, which bounds the tables of powers.
 SLICE = 1 << 20
 #: Text whose phrases are worked out together when the corpus is scanned.
 PASS_BYTES = 8 << 20
+#: Words that are streamed through an automaton at once.
+STREAM = 1 << 17
 
 _U = np.uint64
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so each has an inverse modulo 2**64
@@ -76,7 +81,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of a column of texts: byte ranges, hashes, and the document each belongs to."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, hashed: bool = True):
         texts = texts.fill_null("").cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
@@ -102,7 +107,8 @@ class Words:
             tails = tails[tails >= 0]
             finishes[tails] = ~inner[tails]
             s, e = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-            hashes.append([self._hash(piece, s, e, base) for base in _BASES])
+            if hashed:
+                hashes.append([self._hash(piece, s, e, base) for base in _BASES])
             docs.append(np.searchsorted(offsets[first + 1 : last + 1] - low, s, "right") + first)
             starts.append(s + low)
             ends.append(e + low)
@@ -186,6 +192,10 @@ WINDOWS = pa.schema(
 CUTS = pa.schema([("block", pa.int32()), ("at", pa.binary())])
 
 
+def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
+    return common.block_count(docs, text, block_bytes)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches cut so that their texts have about ``PASS_BYTES``, or are one long text."""
     for batch in batches:
@@ -237,34 +247,31 @@ def _in_order(docs: pa.Table, doc_id: str, text: str) -> pa.Table:
     return docs.sort_by([(doc_id, "ascending"), ("__mark", "ascending"), (text, "ascending")]).combine_chunks()
 
 
+def _letters(hashes: np.ndarray) -> str:
+    """Words as two letters each, taken from their hashes: short paths and few branches in an automaton.
+
+    Phrases that are spelled alike by chance only add windows to the comparison.
+    """
+    return (hashes >> _U(48)).astype("<u2").tobytes().decode("latin-1")
+
+
 def _locate(words: Words, at: np.ndarray) -> np.ndarray:
-    """Marks every word at which one of the phrases that start at ``at`` stands in some document."""
+    """Marks every word at which one of the phrases that start at ``at`` stands."""
     found = np.zeros(len(words.start) + 1, dtype=bool)
-    data = words.bytes.tobytes()
+    phrase = 2 * PHRASE
     automaton = ahocorasick.Automaton()
-    start, end = words.start, words.end
-    for low, high in zip(start[at].tolist(), end[at + PHRASE - 1].tolist()):
-        # One character per byte keeps positions simple.
-        automaton.add_word(f" {_spaced(data[low:high])} ", 0)
+    spelled = _letters(words.hash[0][at[:, None] + np.arange(PHRASE)].ravel())
+    for k in range(0, len(spelled), phrase):
+        automaton.add_word(spelled[k : k + phrase], 0)
     automaton.make_automaton()
-    doc_words = np.searchsorted(words.doc, np.arange(len(words.text_at)))
-    for doc in range(len(words.text_at) - 1):
-        first, last = doc_words[doc], doc_words[doc + 1]
-        if last - first < WINDOW:
-            continue
-        line = f" {_spaced(data[words.text_at[doc]:words.text_at[doc + 1]])} "
-        hits = [stop for stop, _ in automaton.iter(line)]
-        if hits:
-            # Word k of the document ends before this character of the line.
-            ends = np.cumsum(end[first:last] - start[first:last] + 1)
-            found[first + np.searchsorted(ends, np.array(hits)) - PHRASE + 1] = True
+    for low in range(0, len(words.start), STREAM):
+        line = _letters(words.hash[0][low : low + STREAM + PHRASE - 1])
+        stops = np.fromiter((stop for stop, _ in automaton.iter(line)), np.int64) + 1
+        # A match that begins between the letters of a word is none.
+        found[low + stops[stops % 2 == 0] // 2 - PHRASE] = True
     return found
 
 
-def _spaced(data: bytes) -> str:
-    return b" ".join(data.split()).decode("latin-1")
-
-
 def _windows_of(n_blocks: int, doc_id: str, text: str):
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
         if not docs.num_rows or not found.num_rows:
@@ -326,7 +333,7 @@ def _cutter(doc_id: str, text: str, schema: pa.Schema):
         if not docs.num_rows:
             return schema.empty_table()
         docs = _in_order(docs, doc_id, text)
-        words = Words(docs[text].chunk(0))
+        words = Words(docs[text].chunk(0), hashed=False)
         n = len(words.start)
         cover = np.zeros(n + 1, dtype=np.int32)
         at, _ = _unpack(cuts, "at", np.int32)
@@ -373,7 +380,9 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         phrases.groupBy("shard").applyInArrow(_recurring, "block int, hashes binary"), "recurring-phrases"
     )
 
-    blocks = docs.withColumns({"__block": block, "__mark": F.xxhash64(text)}).repartition(n_blocks, "__block")
+    blocks = docs.withColumns({"__block": block, "__mark": F.xxhash64(text)}).repartition(
+        task_count(docs.sparkSession, n_blocks), "__block"
+    )
     located = (
         blocks.select(doc_id, text, "__block", "__mark")
         .groupBy("__block")

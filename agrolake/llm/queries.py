@@ -52,7 +52,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Digests of conversations and their trained text, read back from the formatted form."""
     out = chat.format_chat(conversations)
-    out = out.withColumn("turns", chat.parse(F.col("formatted"))).withColumn(
+    damaged = F.raise_error(F.lit("a formatted conversation does not read back as its source"))
+    turns = F.when(F.col("identical"), chat.parse(F.col("formatted"))).otherwise(damaged)
+    out = out.withColumn("turns", turns).withColumn(
         "loss", chat.loss_text(F.col("formatted"), F.col("loss_spans"))
     )
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))

@@ -10,8 +10,8 @@ Of records with equal payloads of at least ``revisit_from`` bytes, the one with
 the payload (``response``); the others refer to it (``revisit``).
 
 Defined results for odd input: a NULL payload is empty; a NULL target has no target header, and
-characters that a header cannot hold are percent-encoded; a NULL id sorts with the last shard and
-keeps its payload; rows with the same id get a record each; a payload of any length is one record; an
+characters that a header cannot hold are percent-encoded; records without an id come in shards of their
+own, dealt by payload, and keep it; rows with the same id get a record each; a payload of any length is one record; an
 empty table gives an empty manifest; other columns are ignored.
 """
 
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolake.llm.common import stored
@@ -37,6 +37,8 @@ SHARD_BYTES = 256 << 20
 ROLL_BYTES = 64 << 20
 #: Sampled ids per shard border; more make shards more even.
 SAMPLES = 32
+#: More would not keep a larger cluster busy; files roll within their shards.
+MAX_SHARDS = 8192
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "shard int, file string, records long, bytes long, sha256 string"
 RECORDS = "id long, target string, record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -143,8 +145,9 @@ def _writer(folder: str, date: str, roll_bytes: int):
 def _borders(ids: DataFrame, shards: int) -> list[float]:
     """Ids that cut the records into about equal shards: evenly spaced ones of a fixed sample."""
     sample = ids.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(shards * SAMPLES)
-    held = sorted(float(r[0]) for r in sample.collect())
-    inner = sorted({held[len(held) * k // shards] for k in range(1, shards)}) if held else []
+    part = sample.select("id", F.ntile(shards).over(Window.orderBy("id")).alias("part"))
+    held = part.groupBy("part").agg(F.min("id").alias("id")).where("part > 1")
+    inner = sorted({float(r["id"]) for r in held.collect()})  # one per shard
     return [-math.inf, *(inner or [0.0]), math.inf]
 
 
@@ -159,7 +162,10 @@ def write_archives(
     shard_bytes: int = SHARD_BYTES,
     roll_bytes: int = ROLL_BYTES,
 ) -> DataFrame:
-    """Write one record per row to ``folder``, which must be new and shared; returns the manifest."""
+    """Write one record per row to ``folder``, which must be new and shared; returns the manifest.
+
+    A file closes at ``roll_bytes``, or at a sixteenth of a shard's payload where that is more.
+    """
     data = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     rows = pages.select(
         F.col(page_id).cast("long").alias("id"),
@@ -181,17 +187,20 @@ def write_archives(
     )
     again = light.join(firsts, "digest").where("id != first").select("id", "digest", "first").distinct()
 
-    shards = max(1, math.ceil((light.agg(F.sum("bytes")).first()[0] or 0) / shard_bytes))
+    total = light.agg(F.sum("bytes")).first()[0] or 0
+    shards = min(MAX_SHARDS, max(1, math.ceil(total / shard_bytes)))
+    roll_bytes = max(roll_bytes, total // shards // 16)
     # What an id refers to travels ahead of it through the same sort, so payloads move only once.
     both = rows.withColumns({"digest": F.lit(None).cast("string"), "first": F.lit(None).cast("long")}).unionByName(
         again.withColumns({"target": F.lit(None).cast("string"), "payload": F.lit(None).cast("string")})
     )
+    stray = shards + F.pmod(F.xxhash64("payload"), F.lit(shards))  # records without an id
     cut = Bucketizer(
         splits=_borders(light.select("id"), shards), inputCol="place", outputCol="bucket", handleInvalid="keep"
     )
     sharded = (
         cut.transform(both.withColumn("place", F.col("id").cast("double")))
-        .withColumn("shard", F.coalesce("bucket", F.lit(shards)).cast("int"))
+        .withColumn("shard", F.when(F.col("id").isNull(), stray).otherwise(F.col("bucket")).cast("int"))
         .drop("place", "bucket")
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "id", F.col("first").asc_nulls_last(), F.xxhash64("target", "payload"))

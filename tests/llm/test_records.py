@@ -13,6 +13,23 @@ from agrolake.session import checkpoint_root, work_dir
 CHAT = "conv_id long, turn long, role string, text string"
 
 
+def test_generated_chat_comes_back(spark):
+    """Made-up texts from the pieces that the template consists of."""
+    rng = np.random.default_rng(8)
+    pieces = ["#", "##", "####", "\\", "<", "</turn>", "/turn>", "\n", " ", "### x: ", "a"]
+    texts = ["".join(rng.choice(pieces, rng.integers(0, 9))) for _ in range(600)] + ["#" * n for n in range(12)]
+    rows = [(k // 3, k % 3, "assistant" if k % 3 else "user", t) for k, t in enumerate(texts)] + [(None, 0, "user", "#" * k) for k in (4, 4, 5)]
+    out = chat.format_chat(spark.createDataFrame(rows, CHAT))
+    got = out.select("*", chat.parse(F.col("formatted")).alias("turns"), chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).collect()
+    assert all(r.identical for r in got)
+    for r in got:
+        if r.conv_id is not None:
+            source = [(role, text) for c, _, role, text in rows if c == r.conv_id]
+            assert [tuple(t) for t in r.turns] == source
+            assert r.loss == "".join(text for role, text in source if role == "assistant")
+    assert sorted(len(r.turns) for r in got if r.conv_id is None) == [1, 2]
+
+
 def test_page_archive_rolls_its_files(spark, tmp_path):
     # Made-up pages of hex digits, which pack to about half: 6 MB in one shard.
     html = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda k: F.sha2(F.concat_ws("-", "id", k), 256)), "")
@@ -99,6 +116,14 @@ def test_url_cascade_is_exact(spark):
     assert sorted(r.key for r in listed) == sorted(keys[:200])
 
 
+def test_vectors_that_share_an_id(spark):
+    a, b, c = [1.0, 0.0, 0.0], [1.0, 0.05, 0.0], [0.0, 0.0, 1.0]
+    rows = [(5, a), (5, b), (3, a), (7, c), (5, c), (9, [0.0, 1.0, 0.0])]
+    out = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.id, r.n_links, r.component) for r in out) == [(3, 2, 3), (5, 1, 5), (5, 2, 3), (5, 2, 3), (7, 1, 5), (9, 0, 9)]
+    assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 @pytest.mark.parametrize("large_from", [embeddings.LARGE_FROM, 0])
 def test_vector_links(spark, monkeypatch, large_from):
     monkeypatch.setattr(embeddings, "LARGE_FROM", large_from)
@@ -115,4 +140,10 @@ def test_vector_links(spark, monkeypatch, large_from):
     found = sum(got[k].n_links for k, _ in rows + odd[:2])
     assert 0.97 * (near.sum() - len(x)) <= found <= near.sum() - len(x)
     assert got[901].component == 900 and got[901].n_links == 1
+    group = np.arange(len(x))
+    while (now := np.where(near, group[None, :], len(x)).min(axis=1)).tolist() != group.tolist():
+        group = now
+    ids = [k for k, _ in rows + odd[:2]]
+    exact = [(got[k].n_links, got[k].component) == (near[n].sum() - 1, ids[group[n]]) for n, k in enumerate(ids)]
+    assert np.mean(exact) >= 0.97
     assert all((got[k].n_links, got[k].component) == (0, k) for k in range(902, 907))

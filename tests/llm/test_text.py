@@ -137,6 +137,19 @@ def test_long_documents_do_not_end_the_draw(spark):
     assert off <= min(r["size"] for r in got if not r.copies) / 2
 
 
+@pytest.mark.parametrize("doc_id", [None, 3])
+def test_rows_without_own_ids_reach_the_target(spark, doc_id):
+    rows = [(doc_id, "a", 100) for _ in range(400)] + [(doc_id, "b", 50) for _ in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weigh = lambda sources: sources.withColumn("weight", F.when(F.col("source") == "a", 3.0).otherwise(1.5))
+    mixed = mixing.mix(table, weigh)
+    assert mixed.columns == ["doc_id", "source", "size", "source_size", "target", "copies"]
+    got = mixed.collect()
+    for source in "ab":
+        group = [r for r in got if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in group) - group[0].target) <= group[0]["size"] / 2
+
+
 def test_excess_is_shared_by_weight(spark):
     table = spark.createDataFrame([("a", 10, 6.0), ("b", 100, 1.0), ("c", 100, 2.0)], "source string, words long, weight double")
     got = {r.source: r.target for r in mixing.share_out(table, 3).collect()}
