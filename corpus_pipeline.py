@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.llm import bpe, mixing, passages, quality, simhash
-from agrolake.llm.common import stored
+from agrolake.llm.common import own_ids, stored
 from agrolake.llm.queries import MAX_BITS, SHINGLE, sized, vocabulary
 
 
@@ -38,12 +38,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Every row is a document, also where ids are missing or repeated.
     """
-    rows, ids = docs.agg(F.count("*"), F.countDistinct("doc_id")).first()
-    key, numbered = "doc_id", docs
-    if ids < rows:
-        # Numbers in the order of the ids tell the rows apart; stored, so that they stay the same.
-        order = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-        key, numbered = "__row", stored(order.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    numbered, key = own_ids(docs, "doc_id", F.xxhash64("text"))
     groups = simhash.near_duplicates(simhash.fingerprints(numbered, key, shingle=SHINGLE), MAX_BITS)
     others = stored(groups.where("id != component").select(F.col("id").alias(key)), "near-duplicates")
     return numbered.join(others, key, "left_anti").select(*docs.columns)
