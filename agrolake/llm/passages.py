@@ -183,7 +183,7 @@ def _unpack(table: pa.Table, name: str, dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(cells), dtype=dtype), np.repeat(np.arange(len(cells)), lengths)
 
 
-PHRASES = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary())])
+PHRASES = pa.schema([("shard", pa.int32()), ("blocks", pa.binary()), ("hashes", pa.binary())])
 FOUND = pa.schema([("block", pa.int32()), ("hashes", pa.binary())])
 WINDOWS = pa.schema(
     [("shard", pa.int32()), ("block", pa.int32())]
@@ -220,7 +220,7 @@ def _phrases_of(n_blocks: int):
             keep[2:] = (h[2:] != h[:-2]) | (block[2:] != block[:-2])
             h, block = h[keep], block[keep]
             shard = (h % _U(n_blocks)).astype(np.int32)
-            rows = [(*key, packed[0]) for key, packed in _packed([shard, block], [h])]
+            rows = [(*key, *packed) for key, packed in _packed([shard], [block.astype(np.int32), h])]
             yield from _table(rows, PHRASES).to_batches()
 
     return run
@@ -228,8 +228,7 @@ def _phrases_of(n_blocks: int):
 
 def _recurring(table: pa.Table) -> pa.Table:
     """Phrases of one shard that occur more than once, for each block that has them."""
-    h, row = _unpack(table, "hashes", _U)
-    block = np.asarray(table["block"])[row]
+    (h, _), (block, _) = _unpack(table, "hashes", _U), _unpack(table, "blocks", np.int32)
     order = np.lexsort((block, h))
     h, block = h[order], block[order]
     twice = np.zeros(len(h), dtype=bool)
@@ -374,7 +373,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     block = block_of(doc_id, text, n_blocks)
 
     phrases = docs.select(F.col(text).alias("text"), block.alias("block")).mapInArrow(
-        _phrases_of(n_blocks), "shard int, block int, hashes binary"
+        _phrases_of(n_blocks), "shard int, blocks binary, hashes binary"
     )
     found = stored(
         phrases.groupBy("shard").applyInArrow(_recurring, "block int, hashes binary"), "recurring-phrases"
