@@ -8,8 +8,10 @@ them and the look-back reload in the daily plan recomputes whole recent dates to
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +110,18 @@ def late_rows(
     )
 
 
+def with_first_run(rows: DataFrame, arrived: str, runs: Sequence[datetime], name: str) -> DataFrame:
+    """``rows`` with the number (from 0) of the first of ``runs``, in ascending order, that sees them.
+
+    A run sees what has arrived by then. Rows that never arrived, or after the last run, are left out.
+    """
+    edges = [run.timestamp() * 1e6 for run in runs]
+    # A moment belongs to the run at its end, so times are compared a microsecond earlier.
+    seen = rows.where(F.col(arrived) <= F.lit(runs[-1])).withColumn("__at", (F.unix_micros(arrived) - 1).cast("double"))
+    cut = Bucketizer(splits=[-float("inf"), *edges, float("inf")], inputCol="__at", outputCol="__run")
+    return cut.transform(seen).withColumn(name, F.col("__run").cast("int")).drop("__at", "__run")
+
+
 def lookback_mark(mark: date | None, days: int) -> date | None:
     """The mark moved back by ``days``, so whole recent dates are recomputed."""
     if mark is None:

@@ -12,6 +12,7 @@ the unrounded values: inputs (5.00, 4.98, 0.02) give a risk of 3.499999999999999
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,11 @@ MEASURE_COLUMNS = [
 ]
 
 
-def join_farm_market(farm: DataFrame, market: DataFrame) -> DataFrame:
-    """Every (farm row, market row) pair of equal region, crop and day."""
+def join_farm_market(farm: DataFrame, market: DataFrame, arrivals: bool = False) -> DataFrame:
+    """Every (farm row, market row) pair of equal region, crop and day.
+
+    With ``arrivals``, ``arrived_at`` is when the later of the two rows was created.
+    """
     prices = market.select(
         F.col("id").alias("market_id"),
         F.col("region").alias("__m_region"),
@@ -48,6 +52,7 @@ def join_farm_market(farm: DataFrame, market: DataFrame) -> DataFrame:
         "cout_transport_fcfa",
         "indice_volatilite_prix",
         "indice_penurie",
+        *([F.col("created_at").alias("__m_created")] if arrivals else []),
     )
     plots = farm.select(
         F.col("id").alias("farm_id"),
@@ -61,13 +66,17 @@ def join_farm_market(farm: DataFrame, market: DataFrame) -> DataFrame:
         "risque_maladie_score",
         "stress_hydrique_score",
         "score_sante_culture",
+        *([F.col("created_at").alias("__f_created")] if arrivals else []),
     )
     cond = (
         (plots["region"] == prices["__m_region"])
         & (plots["culture"] == prices["__m_culture"])
         & (plots["date_obs"] == prices["date_prix"])
     )
-    return plots.join(prices, cond, "inner").drop("__m_region", "__m_culture")
+    pairs = plots.join(prices, cond, "inner").drop("__m_region", "__m_culture")
+    if arrivals:
+        pairs = pairs.withColumn("arrived_at", F.greatest("__f_created", "__m_created"))
+    return pairs.drop("__f_created", "__m_created")
 
 
 def estimated_margin() -> Column:
@@ -102,8 +111,11 @@ def intervention_priority(
     )
 
 
-def kpi_rows(joined: DataFrame, run_ts: datetime, keep_ids: bool = False) -> DataFrame:
-    """The 13-column KPI record per pair, unrounded; ``created_at`` is the run time."""
+def kpi_rows(joined: DataFrame, run_ts: datetime | None, keep_ids: bool = False) -> DataFrame:
+    """The 13-column KPI record per pair, unrounded; ``created_at`` is the run time.
+
+    Without a run time, ``joined`` has its own ``created_at``.
+    """
     measured = joined.withColumn("marge_estimee_fcfa", estimated_margin()).withColumn(
         "risque_global_score", global_risk_score()
     )
@@ -122,22 +134,24 @@ def kpi_rows(joined: DataFrame, run_ts: datetime, keep_ids: bool = False) -> Dat
         intervention_priority(F.col("risque_global_score"), F.col("marge_estimee_fcfa")).alias(
             "priorite_intervention"
         ),
-        F.lit(run_ts).cast("timestamp").alias("created_at"),
+        F.lit(run_ts).cast("timestamp").alias("created_at") if run_ts else "created_at",
     ]
     if keep_ids:
         cols += ["farm_id", "market_id"]
     return measured.select(*cols)
 
 
-def kpi_table_rows(kpi_with_ids: DataFrame) -> DataFrame:
+def kpi_table_rows(kpi_with_ids: DataFrame, first: Sequence[str] = ("farm_id", "market_id")) -> DataFrame:
     """One rounded row per business key, from the lowest farm id, then the lowest market id.
 
+    ``first`` names other columns whose lowest values decide.
+
     ``min_by`` is a declarative aggregate, so the choice is made partially on each map task and
     only one candidate per key and task crosses the shuffle.
     """
     payload = F.struct(*[F.col(c) for c in [*MEASURE_COLUMNS, "priorite_intervention", "created_at"]])
     chosen = kpi_with_ids.groupBy(*KPI_KEY).agg(
-        F.min_by(payload, F.struct("farm_id", "market_id")).alias("__row")
+        F.min_by(payload, F.struct(*first)).alias("__row")
     )
     decimal_of = {f.name: f.dataType for f in KPI_TABLE_ROW.fields}
     out = [F.col(k) for k in KPI_KEY]

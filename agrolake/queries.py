@@ -12,7 +12,7 @@ the quality run takes place at 01:30 UTC on 2025-07-01.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from agrolake.operators import calendar, field_events, history, increments, kpi, quality
 from agrolake.functions.rules import Rule
 from agrolake.operators import classifier, dashboard, field_context, readings, replay, territory
-from agrolake.plans import historical
+from agrolake.operators import quality_history
+from agrolake.plans import arrival_load, historical
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality, repair_tables
 from agrolake import schemas
 from agrolake.schemas import KPI_TABLE_ROW
 from agrolake.session import pin_utc, work_dir
 from agrolake.sources import field_log, topic
+from agrolake.sinks.lake import replace_partitions
 from agrolake.sources.lake import read_layer, read_table, table_path
 from agrolake.streaming import alerts as streams
 from agrolake.streaming import ingest, live_history
@@ -120,6 +122,19 @@ def kpi_nightly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.nightly_replay(*_farm_market(spark, data_dir), REPLAY_FIRST, REPLAY_LAST)
 
 
+def _nights(at: time) -> list[datetime]:
+    """The same time of every night from the first to the last replayed one."""
+    days = (REPLAY_LAST - REPLAY_FIRST).days + 1
+    return [datetime.combine(REPLAY_FIRST + timedelta(n), at, timezone.utc) for n in range(days)]
+
+
+def kpi_arrival_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirteen months of loads that go by arrival; returns the pairs with the night that added each."""
+    store = arrival_load.ArrivalStore(work_dir(spark, "arrival-load"))
+    arrival_load.arrival_load(spark, *_farm_market(spark, data_dir), store, _nights(time(2)))
+    return arrival_load.target(spark, store)
+
+
 def late_farm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Farm rows that arrived after the nightly load of their date had run."""
     return increments.late_rows(_read(spark, data_dir, "daily_farm_performance"))
@@ -225,6 +240,14 @@ def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality(spark, data_dir).report
 
 
+def quality_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirteen months of nightly quality reports, each on the rows that had arrived, as stored."""
+    path = work_dir(spark, "quality-backfill") + "/history"
+    reports = quality_history.quality_reports(*_farm_market(spark, data_dir), _nights(time(1, 30)))
+    replace_partitions(reports, path, ["run_id"], ["check_name"])
+    return read_layer(spark, path, schemas.QUALITY_RESULT)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed error-severity checks that would stop the nightly load."""
     return quality.gate_failures(_quality(spark, data_dir).report)
