@@ -210,13 +210,21 @@ def join_subsidies(df: DataFrame, subsidies: DataFrame) -> DataFrame:
 
 
 def crop_silver(
-    bronze: DataFrame, regions: DataFrame, infrastructures: DataFrame, subsidies: DataFrame
+    bronze: DataFrame,
+    regions: DataFrame,
+    infrastructures: DataFrame,
+    subsidies: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Silver rows: bronze plus territorial attributes and two per-head ratios."""
+    """Silver rows: bronze plus territorial attributes and two per-head ratios.
+
+    ``keep`` names further columns of ``bronze`` that go ahead of them.
+    """
     enriched = join_subsidies(
         join_infrastructure(join_regions(bronze, regions), infrastructures), subsidies
     )
     return enriched.select(
+        *keep,
         *[c for c in SILVER_COLUMNS[:-2]],
         ratio(F.col("montant_total_fcfa"), F.col("nb_beneficiaires")).alias(
             "valeur_subvention_par_beneficiaire"
@@ -271,8 +279,11 @@ def climate_indicators(df: DataFrame) -> DataFrame:
     )
 
 
-def crop_gold_rows(silver: DataFrame, climate: DataFrame) -> DataFrame:
-    """Row-level gold: silver rows with their region's climate and the three indicators."""
+def crop_gold_rows(silver: DataFrame, climate: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Row-level gold: silver rows with their region's climate and the three indicators.
+
+    ``keep`` names further columns of ``silver`` that go ahead of them.
+    """
     dim = climate.select(
         F.col("region").alias("__c_region"),
         "annual_avg_temp",
@@ -280,7 +291,7 @@ def crop_gold_rows(silver: DataFrame, climate: DataFrame) -> DataFrame:
         "projected_precip_change_2050",
     )
     joined = silver.join(F.broadcast(dim), silver["region"] == dim["__c_region"], "left")
-    return climate_indicators(joined).select(*GOLD_COLUMNS)
+    return climate_indicators(joined).select(*keep, *GOLD_COLUMNS)
 
 
 def regional_performance(gold: DataFrame) -> DataFrame:

@@ -245,7 +245,7 @@ def quality_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "quality-backfill") + "/history"
     reports = quality_history.quality_reports(*_farm_market(spark, data_dir), _nights(time(1, 30)))
     replace_partitions(reports, path, ["run_id"], ["check_name"])
-    return read_layer(spark, path, schemas.QUALITY_RESULT)
+    return read_layer(spark, path, schemas.QUALITY_RESULT).select(*schemas.QUALITY_RESULT.names)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrolake.functions.json import decode_objects, strip_space
@@ -57,11 +57,13 @@ def log_pieces(lines: DataFrame) -> DataFrame:
         .join(single_line_files, "file_name", "left")
         .unionByName(lines.where(~suspect).withColumn("__single", F.lit(False)))
     )
-    split_legacy = F.coalesce(F.col("__single"), F.lit(False))
-    parts = F.when(split_legacy, F.split(F.col("line"), LITERAL_BACKSLASH_N)).otherwise(
-        F.array(F.col("line"))
-    )
-    exploded = flagged.select(
+    return line_pieces(flagged, F.coalesce(F.col("__single"), F.lit(False)))
+
+
+def line_pieces(lines: DataFrame, legacy: Column) -> DataFrame:
+    """Non-empty trimmed pieces of ``lines``; those that are whole ``legacy`` files are split."""
+    parts = F.when(legacy, F.split(F.col("line"), LITERAL_BACKSLASH_N)).otherwise(F.array(F.col("line")))
+    exploded = lines.select(
         "file_name", "line_no", F.posexplode(parts).alias("__pos", "__raw")
     )
     return exploded.select(
