@@ -15,6 +15,11 @@ def plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMERAL), text.try_cast("double"))
 
 
+def comma_number(text: Column) -> Column:
+    """As ``plain_number``, but the decimal point may also be written as a comma."""
+    return plain_number(F.regexp_replace(text, r"^(-?[0-9]+),([0-9]+)(?![\s\S])", "$1.$2"))
+
+
 def as_double(c: Column) -> Column:
     return c.cast("double")
 

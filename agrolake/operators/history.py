@@ -12,9 +12,9 @@ infrastructure and subsidy tables are left to the planner's size check (broadcas
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrolake.functions.numbers import plain_number, ratio
@@ -127,10 +127,11 @@ def crop_bronze(
     region_fixes: Mapping[str, str] = CROP_FILE_REGION_FIXES,
     years: Sequence[int] = CROP_YEARS,
     keep: Sequence[str] = (),
+    number: Callable[[Column], Column] = plain_number,
 ) -> DataFrame:
     """Bronze crop rows: repaired region, crop, year and the three measures as doubles.
 
-    ``keep`` names columns of ``wide`` that go ahead of them.
+    ``keep`` names columns of ``wide`` that go ahead of them; ``number`` reads a cell.
     """
     long = unpivot_years(wide, years, keep)
     long = fix_region_names(long, region_fixes)
@@ -139,7 +140,7 @@ def crop_bronze(
         "region",
         "culture",
         F.col("annee").cast("int"),
-        *[plain_number(F.col(name)).alias(name) for name, _ in YEARLY_MEASURES],
+        *[number(F.col(name)).alias(name) for name, _ in YEARLY_MEASURES],
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from agrolake.operators import calendar, field_events, history, increments, kpi, quality
 from agrolake.functions.rules import Rule
 from agrolake.operators import classifier, dashboard, field_context, readings, replay, territory
-from agrolake.operators import quality_history
+from agrolake.operators import crop_repair, episodes, plot_status, quality_history
 from agrolake.plans import arrival_load, historical
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality, repair_tables
@@ -326,6 +326,11 @@ def crop_unmatched_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.unmatched_regions(_bronze(spark, data_dir), _read(spark, data_dir, "regions"))
 
 
+def crop_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crop history with known regions, decimal commas read and measures repaired."""
+    return crop_repair.repaired_history(_read(spark, data_dir, "crop_files"), _read(spark, data_dir, "regions"))
+
+
 def territorial_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the territorial tables' keys, references and year range."""
     return territory.constraint_violations(*_territorial(spark, data_dir))
@@ -443,6 +448,11 @@ def sensor_alerts_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame
     return readings.alerts_by_region_day(_sensor_valid(spark, data_dir))
 
 
+def sensor_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor alerts of a region and reason that follow each other within six hours, as episodes."""
+    return episodes.alert_episodes(_sensor_valid(spark, data_dir))
+
+
 def sensor_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of air temperature and soil moisture per region."""
     return readings.quantiles_by_region(_sensor_valid(spark, data_dir))
@@ -524,6 +534,11 @@ def disease_sensor_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_context.disease_context(_events(spark, data_dir), _sensor_valid(spark, data_dir))
 
 
+def plot_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plot's latest observation, intervention priority and untreated disease."""
+    return plot_status.plot_status_board(*_farm_market(spark, data_dir), _events(spark, data_dir))
+
+
 def regional_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plots at risk, sensor alerts and field alerts by region and day."""
     return dashboard.regional_dashboard(

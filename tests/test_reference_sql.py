@@ -35,6 +35,9 @@ def test_matches_reference_sql(spark, sf001, name):
         "sensor_alerts_by_region_day",
         "field_log_events",
         "field_alerts_by_region_culture",
+        "crop_history_repair",
+        "sensor_alert_episodes",
+        "plot_status_board",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
