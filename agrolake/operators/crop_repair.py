@@ -51,3 +51,33 @@ def repaired_history(wide: DataFrame, regions: DataFrame) -> DataFrame:
     ids = regions.groupBy(region_key(F.col("nom_region")).alias("key")).agg(F.min("id").alias("region_id"))
     matched = rows.withColumn("key", region_key(F.col("region"))).join(F.broadcast(ids), "key", "left")
     return matched.select("file_name", "region", "region_id", *BRONZE_COLUMNS[1:], "repair")
+
+
+def production_forecast(history: DataFrame, season: int, own_weight: int = 10) -> DataFrame:
+    """Forecast production in ``season`` for each file and region that has produced before.
+
+    ``history`` has the columns of ``repaired_history``; only years before ``season`` are read. A region's
+    area hardly changes, while yields swing from year to year. The forecast is therefore the region's median
+    area times a yield between its own median and that of the crop: its own counts by the number of years behind
+    it, the crop's like ``own_weight`` years. Without an area or yield, it is the region's median production.
+    """
+    finite = lambda name: F.when(F.abs(name) < float("inf"), F.col(name))
+    past = history.where(F.col("annee") < season).select(
+        "file_name", "region", "culture", F.col("production_tonnes").isNotNull().alias("produced"),
+        *[finite(m).alias(m) for m in MEASURES],
+    )
+    # A crop has any number of files, so its median is taken from a sketch of fixed size.
+    crops = past.groupBy("culture").agg(F.percentile_approx("rendement_kg_ha", 0.5).alias("crop_yield"))
+    groups = past.groupBy("file_name", "region", "culture").agg(
+        F.bool_or("produced").alias("produced"),
+        F.count("rendement_kg_ha").alias("years"),
+        *[F.percentile_approx(m, 0.5).alias(m) for m in MEASURES],
+    )
+    own = F.coalesce(F.col("rendement_kg_ha") * F.col("years"), F.lit(0.0))
+    typical_yield = (own + F.col("crop_yield") * own_weight) / (F.col("years") + own_weight)
+    forecast = F.col("superficie_ha") * typical_yield / 1000
+    return (
+        groups.where("produced").join(crops, groups["culture"].eqNullSafe(crops["culture"]), "left")
+        .withColumn("forecast", forecast)
+        .select("file_name", "region", F.coalesce(finite("forecast"), "production_tonnes", F.lit(0.0)).alias("predicted_tonnes"))
+    )

@@ -43,6 +43,7 @@ SENSOR_PEEK = 100
 SENSOR_DETECTOR_READ = 150
 FIELD_DETECTOR_READ = 120
 FIELD_TAIL = 50
+FORECAST_SEASON = 2012
 FAULT_HOLDOUT_FROM = datetime(2025, 11, 1, tzinfo=timezone.utc)
 
 
@@ -331,6 +332,11 @@ def crop_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return crop_repair.repaired_history(_read(spark, data_dir, "crop_files"), _read(spark, data_dir, "regions"))
 
 
+def production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's production of a crop in 2012, forecast from the years before."""
+    return crop_repair.production_forecast(crop_history_repair(spark, data_dir), FORECAST_SEASON)
+
+
 def territorial_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the territorial tables' keys, references and year range."""
     return territory.constraint_violations(*_territorial(spark, data_dir))
