@@ -25,9 +25,10 @@ from agrolake.plans import arrival_load, historical
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality, repair_tables
 from agrolake import schemas
-from agrolake.schemas import KPI_TABLE_ROW
+from agrolake.schemas import KPI_KEY, KPI_TABLE_ROW
 from agrolake.session import pin_utc, work_dir
 from agrolake.sources import field_log, topic
+from agrolake.sinks.keyed import KeyedTable
 from agrolake.sinks.lake import replace_partitions
 from agrolake.sources.lake import read_layer, read_table, table_path
 from agrolake.streaming import alerts as streams
@@ -35,6 +36,7 @@ from agrolake.streaming import ingest, live_history
 
 LOAD_MARK = date(2025, 9, 30)
 LOAD_RUN_TS = datetime(2026, 1, 2, 2, 0, 0, tzinfo=timezone.utc)
+FIRST_ARRIVAL_RUN_TS = datetime(2025, 7, 1, 2, 0, 0, tzinfo=timezone.utc)
 LOOKBACK_DAYS = 7
 QUALITY_RUN_TS = datetime(2025, 7, 1, 1, 30, 0, tzinfo=timezone.utc)
 QUALITY_TODAY = QUALITY_RUN_TS.date()
@@ -136,6 +138,22 @@ def kpi_arrival_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_load.target(spark, store)
 
 
+def kpi_unique_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI table filled by two loads that go by arrival; a key that is stored stays as it is.
+
+    Late pairs may be for any day, so the second load's keys are compared with the whole table.
+    """
+    farm, market = _farm_market(spark, data_dir)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = KeyedTable(work_dir(spark, "kpi-unique") + "/rows", KPI_TABLE_ROW, KPI_KEY, buckets)
+    since = None
+    for run in (FIRST_ARRIVAL_RUN_TS, LOAD_RUN_TS):
+        pairs = arrival_load.complete_pairs(farm, market, since, run)
+        table.append(kpi.kpi_table_rows(kpi.kpi_rows(pairs, run, keep_ids=True)))
+        since = run
+    return table.read(spark)
+
+
 def late_farm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Farm rows that arrived after the nightly load of their date had run."""
     return increments.late_rows(_read(spark, data_dir, "daily_farm_performance"))

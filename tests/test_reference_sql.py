@@ -38,6 +38,7 @@ def test_matches_reference_sql(spark, sf001, name):
         "crop_history_repair",
         "sensor_alert_episodes",
         "plot_status_board",
+        "kpi_unique_table",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
