@@ -21,7 +21,7 @@ from agrolake.operators import calendar, field_events, history, increments, kpi,
 from agrolake.functions.rules import Rule
 from agrolake.operators import classifier, dashboard, field_context, readings, replay, territory
 from agrolake.operators import crop_repair, episodes, plot_status, quality_history
-from agrolake.plans import arrival_load, historical
+from agrolake.plans import arrival_load, historical, quality_by_day
 from agrolake.plans.daily_load import KpiStore, daily_kpi_load as run_daily_load
 from agrolake.plans.quality_job import quality_run as run_quality, repair_tables
 from agrolake import schemas
@@ -267,6 +267,18 @@ def quality_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, path, schemas.QUALITY_RESULT).select(*schemas.QUALITY_RESULT.names)
 
 
+def quality_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report of the rows that had arrived, brought up from the night before by its changed days."""
+    tables = _farm_market(spark, data_dir)
+    path = work_dir(spark, "quality-days") + "/failures"
+    since = None
+    for run in (QUALITY_RUN_TS - timedelta(days=1), QUALITY_RUN_TS):
+        farm, market = (rows.where(F.col("created_at") <= F.lit(run)) for rows in tables)
+        quality_by_day.refresh_days(farm, market, path, quality_by_day.changed_days(farm, market, since))
+        since = run
+    return quality_by_day.report(spark, path, QUALITY_RUN_TS, QUALITY_TODAY)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed error-severity checks that would stop the nightly load."""
     return quality.gate_failures(_quality(spark, data_dir).report)

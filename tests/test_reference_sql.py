@@ -39,6 +39,7 @@ def test_matches_reference_sql(spark, sf001, name):
         "sensor_alert_episodes",
         "plot_status_board",
         "kpi_unique_table",
+        "quality_changed_days",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
