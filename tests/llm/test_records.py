@@ -1,6 +1,7 @@
 """Chat, archives, URL rules and vectors: exact round trips and brute force over small rows."""
 
 import hashlib
+import re
 from pathlib import Path
 
 import numpy as np
@@ -107,6 +108,41 @@ def test_longest_url_rule_wins(spark):
     assert urls.url_filter(table.limit(0), rules).count() == 0
 
 
+def plain_verdict(url, rules):
+    """The longest fitting rule, found by trying them all."""
+    _, mark, rest = (url or "").partition("://")
+    host = re.split("[/?#]", rest)[0] if mark else ""
+    path = re.split("[?#]", rest[len(host) :])[0]
+    host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
+    fits = []
+    for rule in rules:
+        name, _, start = rule.text.partition("/")
+        if (host == name or host.endswith("." + name)) and path.startswith("/" + start):
+            fits.append(rule)
+    best = max(fits, key=lambda r: len(r.text), default=urls.UrlRule(None, "allow"))
+    return host, path, best.text, best.verdict
+
+
+def test_generated_urls_are_judged_as_by_trying_all_rules(spark):
+    """Invented addresses whose parts often agree with those of the rules."""
+    rng = np.random.default_rng(11)
+    pick = lambda some, low, high: [str(c) for c in rng.choice(some, rng.integers(low, high))]
+    host = lambda high: ".".join(pick(["a", "bb", "org", "com", "x-1"], 1, high))
+    path = lambda: "".join(pick(["d", "e", "/", "1", "\u00e9"], 0, 4))
+    texts = sorted({f"{host(4)}/{path()}" for _ in range(60)})
+    rules = [urls.UrlRule(t, str(rng.choice(["allow", "block"]))) for t in texts]
+    some = [None, "", "://", "http://", "a.org/d", "http:///d", "http://.org/", "http://org./", "x://a.org://b"]
+    for _ in range(1500):
+        name = host(5)
+        tail = "".join(pick(["/", "?", "#", "d", "e", "://", "1", "\u00e9", "D"], 0, 6))
+        some.append(f"{rng.choice(['http', 'HTTPS', ''])}://{name.upper() if rng.random() < 0.2 else name}{tail}")
+    table = spark.createDataFrame([(u,) for u in some], "url string")
+    judged = urls.url_filter(table, rules).collect()
+    assert len(judged) == len(some) and {r.verdict for r in judged if r.rule} == {"allow", "block"}
+    for r in judged:
+        assert (r.host, r.path, r.rule, r.verdict) == plain_verdict(r.url, rules), r.url
+
+
 def test_url_cascade_is_exact(spark):
     keys = [f"k{n}" for n in range(6000)]
     frame = lambda some: spark.createDataFrame([(k,) for k in some], "key string")

@@ -188,6 +188,52 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(pieces.log_probability(some), [math.log(total("▁" + w)) for w in some])
 
 
+def segmentations(text, score):
+    """Every way to cut ``text``: its pieces and its probability; a character without a piece is spelled in bytes."""
+    if not text:
+        return [((), 1.0)]
+    heads = [((text[:n],), text[n:]) for n in range(1, len(text) + 1) if text[:n] in score]
+    if text[0] not in score:
+        heads.append((tuple(f"<0x{b:02X}>" for b in text[0].encode()), text[1:]))
+    return [
+        (head + rest, math.exp(sum(score[p] for p in head)) * share)
+        for head, tail in heads for rest, share in segmentations(tail, score)
+    ]
+
+
+def test_scores_equal_a_plain_model(spark):
+    """The whole model worked out by listing all segmentations, on invented short words."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["the cat sat", "the Cat", "a hat \u6f22x", "then", None, "", "cats and hats", "the unseen zq\x01 hat", "a a a"]
+    held = [k % 3 == 1 for k in range(len(texts))]
+    table = spark.createDataFrame(list(zip(range(len(texts)), texts, held)), "doc_id long, text string, held boolean")
+    got = {r.id: r.score for r in lattice.score_texts(table, F.col("held"), file).collect()}
+
+    tokens = [WORD.findall((t or "").lower()) for t in texts]
+    count = collections.Counter(w for ws, h in zip(tokens, held) if not h for w in ws)
+    ends = held.count(False)
+    total, distinct = sum(count.values()) + ends, len(count) + 1
+    pieces = lattice.Pieces.load(file)
+    first = dict(zip(pieces.texts, pieces.scores.tolist()))
+    uses = dict.fromkeys(first, 0.01)
+    for word in count:
+        ways = segmentations("\u2581" + word, first)
+        whole = sum(share for _, share in ways)
+        for parts, share in ways:
+            for part in parts:
+                uses[part] += share / whole
+    everything = sum(uses.values())
+    fitted = {piece: math.log(n / everything) for piece, n in uses.items()}
+
+    def log10(n, spelled):
+        return math.log10(max(n - lattice.DISCOUNT, 0) / total + lattice.DISCOUNT * distinct / total * spelled)
+
+    for k, found in enumerate(tokens):
+        spelled = [sum(share for _, share in segmentations("\u2581" + w, fitted)) * (1 - lattice.END_SHARE) for w in found]
+        expected = sum(log10(count[w], p) for w, p in zip(found, spelled)) + log10(ends, lattice.END_SHARE)
+        assert math.isclose(got[k], expected, rel_tol=1e-6), texts[k]
+
+
 def test_text_scores(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = lattice.score_texts(docs, F.col("doc_id") % 5 == 1, file).collect()
@@ -209,3 +255,5 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(simhash.fingerprints(none)).count() == 0
     assert mixing.mix(none, mixing.cyclic_weights).count() == 0
     assert lattice.score_texts(none, F.lit(False), file).count() == 0
+    codes = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert bpe.decode(bpe.encode(none, codes), codes).count() == 0
