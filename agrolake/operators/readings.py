@@ -120,6 +120,11 @@ CUT_BUCKETS = 256
 
 
 def _allow_group_limit(spark, k: int) -> None:
+    """Let the optimizer cut groups to ``k`` rows before a shuffle.
+
+    The setting stays raised in the session, because the plan is made only when its result is asked for.
+    It changes how fast rankings are worked out, never their rows.
+    """
     current = int(spark.conf.get(_GROUP_LIMIT_CONF, "1000"))
     if current < k:
         spark.conf.set(_GROUP_LIMIT_CONF, str(k))

@@ -4,9 +4,9 @@ Lines become events as soon as they arrive, but for one case. A file's only line
 holds several events, which shows when the file is complete. A line that could be one waits: it is one
 piece as soon as the file has another line, and is split once the file is complete without any.
 
-Of every file the first and last line number seen are kept, and whether it is complete; only lines that
-might be legacy ones look at them. All state and outputs are tagged with the micro-batch, so a repeated
-one replaces what it wrote.
+Of every file the first and last line number seen are kept, one row per file, and whether it is complete;
+only lines that might be legacy ones look at them. A repeated micro-batch starts from the same state and
+replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agrolake.sources import field_log
-from agrolake.sources.lake import read_layer, read_layer_if_exists
+from agrolake.sources.lake import read_layer
 from agrolake.streaming.alerts import StreamLayout, start, write_batch
+from agrolake.streaming.snapshots import Snapshots
 
 #: A part of a file is its lines; a row whose ``complete`` is true says that no more will come.
 PARTS = "file_name string, line_no bigint, line string, complete boolean"
@@ -25,34 +26,27 @@ LINES = "file_name string, line_no bigint, line string"
 FILES = "file_name string, first bigint, last bigint, complete boolean"
 
 
-def _held(spark: SparkSession, path: str, kind: str, condition: str) -> DataFrame:
-    stored = read_layer_if_exists(spark, path, f"{kind}, batch_id bigint")
-    if stored is None:
-        return spark.createDataFrame([], kind)
-    return stored.where(condition).drop("batch_id")
-
-
 def follow_batch(layout: StreamLayout):
     """The step of one micro-batch of file parts."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = batch.groupBy("file_name").agg(
-            F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.max(F.coalesce("complete", F.lit(False))).alias("complete")
+        all_files, waiting = Snapshots(layout.path("files"), FILES), Snapshots(layout.path("waiting"), LINES)
+        seen = batch.select(
+            "file_name", F.col("line_no").alias("first"), F.col("line_no").alias("last"), F.coalesce("complete", F.lit(False)).alias("complete")
         )
-        write_batch(seen, layout.path("files"), batch_id)
+        known = seen.unionByName(all_files.read(spark, batch_id - 1)).groupBy("file_name")
+        all_files.write(known.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("complete").alias("complete")), batch_id)
 
         lines = batch.where("line is not null").select("file_name", "line_no", "line")
         doubtful = F.col("line").contains("\\n")
-        asked = lines.where(doubtful).unionByName(_held(spark, layout.path("waiting"), LINES, f"batch_id = {batch_id - 1}"))
-        files = _held(spark, layout.path("files"), FILES, f"batch_id <= {batch_id}")
-        # Only files with doubtful lines are looked up, and few are.
-        files = files.join(asked.select("file_name").distinct(), "file_name", "left_semi").groupBy("file_name").agg(
-            (F.min("first") < F.max("last")).alias("several"), F.max("complete").alias("complete")
+        asked = lines.where(doubtful).unionByName(waiting.read(spark, batch_id - 1))
+        files = all_files.read(spark, batch_id).select(
+            "file_name", F.coalesce(F.col("first") < F.col("last"), F.lit(False)).alias("several"), "complete"
         )
         judged = asked.join(files, "file_name").persist()
         try:
-            write_batch(judged.where("not several and not complete").select(*lines.columns), layout.path("waiting"), batch_id)
+            waiting.write(judged.where("not several and not complete").select(*lines.columns), batch_id)
             clear = lines.where(~doubtful).withColumn("several", F.lit(True))
             ready = clear.unionByName(judged.where("several or complete").drop("complete"))
             decoded = field_log.decode_pieces(field_log.line_pieces(ready, ~F.col("several"))).persist()

@@ -2,9 +2,7 @@
 
 After every micro-batch a stored snapshot holds the readings with the greatest sequences, one row each:
 of several polls of a reading, the message that stands first in the topic. A snapshot follows from the one
-before it and the batch, because a reading that newer ones have pushed out can never return. Snapshots
-take turns in two places: readers see the last complete one while the next is written, and a repeated
-batch finds its predecessor as it was.
+before it and the batch, because a reading that newer ones have pushed out can never return.
 
 The snapshot has the columns that ``agrolake.operators.readings`` works on, so latest reading, last
 readings, last readings of a region and health figures are answered from it.
@@ -18,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from agrolake.operators import readings
 from agrolake.sources import topic
-from agrolake.sources.lake import read_layer_if_exists
 from agrolake.streaming.alerts import StreamLayout, start
+from agrolake.streaming.snapshots import Snapshots
 
 COLUMNS = ["sequence", "topic", "partition", "offset", *readings.SERVICE_COLUMNS[1:]]
 HISTORY = (
@@ -28,14 +26,13 @@ HISTORY = (
 )
 
 
-def history(spark: SparkSession, layout: StreamLayout, batch_id: int | None = None) -> DataFrame:
-    """The stored readings as of ``batch_id``; the last snapshot by default."""
-    stored = read_layer_if_exists(spark, layout.path("history"), f"{HISTORY}, batch_id bigint, slot int")
-    if stored is None:
-        return spark.createDataFrame([], HISTORY)
-    if batch_id is None:
-        batch_id = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == batch_id).select(*COLUMNS)
+def _snapshots(layout: StreamLayout) -> Snapshots:
+    return Snapshots(layout.path("history"), HISTORY)
+
+
+def history(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The stored readings."""
+    return _snapshots(layout).read(spark)
 
 
 def history_batch(layout: StreamLayout, max_history: int = readings.HISTORY_SIZE):
@@ -43,17 +40,10 @@ def history_batch(layout: StreamLayout, max_history: int = readings.HISTORY_SIZE
 
     def run(batch: DataFrame, batch_id: int) -> None:
         fresh = topic.valid_readings(topic.decode_sensor_messages(batch)).where("sequence is not null").select(*COLUMNS)
-        both = fresh.unionByName(history(batch.sparkSession, layout, batch_id - 1))
+        both = fresh.unionByName(_snapshots(layout).read(batch.sparkSession, batch_id - 1))
         first = F.min_by(F.struct(*COLUMNS[1:]), F.struct("topic", "partition", "offset"))
         single = both.groupBy("sequence").agg(first.alias("reading")).select("sequence", "reading.*")
-        (
-            readings.newest_readings(single, max_history)
-            .select(*COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(batch_id % 2).alias("slot"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slot")
-            .parquet(layout.path("history"))
-        )
+        _snapshots(layout).write(readings.newest_readings(single, max_history).select(*COLUMNS), batch_id)
 
     return run
 

@@ -2,9 +2,11 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from agrolake.operators import calendar, classifier, readings
+from agrolake.schemas import SENSOR_MEASURES
 from agrolake.sources import topic
 from agrolake.sources.lake import read_table
 
@@ -37,3 +39,19 @@ def test_fault_model_balanced_accuracy_on_held_out_months(spark, sf001):
     assert predicted.count() == held_out.count()
     assert predicted.where(F.col("predicted").isNull()).count() == 0
     assert classifier.balanced_accuracy(predicted, held_out) >= 0.85
+
+
+def test_fault_model_without_both_labels(spark):
+    """Invented readings: one a day, labelled as given."""
+    measures = ", ".join(f"{m} double" for m in SENSOR_MEASURES)
+
+    def predicted(*labels):
+        rows = [(n, datetime(2025, 1, n + 1, tzinfo=timezone.utc), label, *[1.0] * len(SENSOR_MEASURES)) for n, label in enumerate(labels)]
+        table = spark.createDataFrame(rows, f"sequence bigint, reading_ts timestamp, is_anomaly boolean, {measures}")
+        return [tuple(r) for r in classifier.holdout_predictions(table, datetime(2025, 1, 3, tzinfo=timezone.utc)).collect()]
+
+    assert predicted(False, False, True) == [(2, False)]
+    assert predicted(True, None, False) == [(2, True)]
+    assert predicted(None, None) == predicted() == []
+    with pytest.raises(ValueError, match="to learn from"):
+        predicted(None, None, True)

@@ -13,6 +13,7 @@ from agrolake.sources import topic
 from agrolake.sources.lake import read_table
 from agrolake.streaming import alerts as streams
 from agrolake.streaming import ingest, live_history, rotation
+from agrolake.streaming.snapshots import Snapshots
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -113,3 +114,18 @@ def test_live_history_equals_the_newest_readings(spark, odd, tmp_path):
     ranked = lambda rows: sorted((r.region_key, r["rank"], r.sequence) for r in readings.last_readings_by_region(rows, 3, limit).collect())
     assert ranked(now) == ranked(whole)
     assert readings.sensor_stats(now, limit).first().latest_sequence == readings.sensor_stats(whole, limit).first().latest_sequence
+
+
+def test_snapshots_take_turns(spark, tmp_path):
+    state = Snapshots(str(tmp_path / "state"), "k int, v string")
+    assert state.read(spark).columns == ["k", "v"] and state.read(spark, -1).count() == 0
+    rows = lambda *ks: spark.createDataFrame([(k, None) for k in ks], "k int, v string")
+    for batch_id, ks in enumerate([(1, 2), (3,), (), (4, None)]):
+        before = state.read(spark, batch_id - 1).count()
+        for _ in range(2):  # a repeated batch finds the state before it
+            assert state.read(spark, batch_id - 1).count() == before
+            state.write(rows(*ks), batch_id)
+        assert sorted(map(repr, state.read(spark).collect())) == sorted(map(repr, rows(*ks).collect()))
+    state.write(state.read(spark, 3).unionByName(rows(5)), 4)
+    assert state.read(spark).count() == 3
+    assert len(list((tmp_path / "state").glob("slot=*"))) == 2
