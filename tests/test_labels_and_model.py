@@ -55,3 +55,19 @@ def test_fault_model_without_both_labels(spark):
     assert predicted(None, None) == predicted() == []
     with pytest.raises(ValueError, match="to learn from"):
         predicted(None, None, True)
+
+
+def test_readings_are_worked_out_once_for_all_passes(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    day = F.timestamp_seconds(F.lit(1_735_689_600) + F.col("id") * 86_400)
+    measures = [(F.col("id") % (n + 2)).cast("double").alias(m) for n, m in enumerate(SENSOR_MEASURES)]
+    rows = spark.range(100).select(F.col("id").alias("sequence"), day.alias("reading_ts"), (F.col("id") % 2 == 0).alias("is_anomaly"), *measures)
+    later = classifier.holdout_predictions(rows.mapInArrow(count, rows.schema), datetime(2025, 3, 2, tzinfo=timezone.utc))
+    assert {r.sequence: r.predicted for r in later.collect()} == {n: n % 2 == 0 for n in range(60, 100)}
+    assert worked_out.value == 100
