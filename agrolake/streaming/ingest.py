@@ -32,14 +32,15 @@ def ingest_batch(layout: StreamLayout, topic_name: str = SENSOR_RAW_TOPIC, parti
 
     def run(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc)
-        decoded = topic.decode_sensor_messages(batch).persist()
+        # Dealt out by offset first, so that tasks stay small whatever the source's files are like.
+        decoded = topic.decode_sensor_messages(batch.repartitionByRange("topic", "partition", "offset"))
+        stamped = with_text_field(strip_space(F.col("value")), "ingested_at", now.isoformat())
+        value = F.when(F.col("valid"), stamped).otherwise(F.col("value"))
+        decoded = decoded.select("topic", "partition", "offset", "sequence", "valid", value.alias("value")).persist()
         try:
             write_batch(topic.rejected_messages(decoded), layout.rejects, batch_id)
             stamped = decoded.where("valid").select(
-                F.col("partition").alias("source_partition"),
-                F.col("offset").alias("source_offset"),
-                "sequence",
-                with_text_field(strip_space(F.col("value")), "ingested_at", now.isoformat()).alias("value"),
+                F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "sequence", "value"
             )
             source = ["source_partition", "source_offset"]
             raw = FolderTopic(layout.topics, topic_name, partitions)

@@ -56,6 +56,15 @@ def test_responses_are_stamped_and_published_once(spark, odd, tmp_path):
     assert streams.rejects(spark, layout).count() == decoded.where("not valid").count()
 
 
+def test_one_large_source_file_is_dealt_out_before_decoding(spark, tmp_path):
+    landing, layout = str(tmp_path / "landing"), streams.StreamLayout(str(tmp_path / "job"))
+    feed(spark, landing, [("sensor.raw", 0, n, START, "no object") for n in range(400)])
+    streams.run_to_end(ingest.sensor_ingest_stream(streams.sensor_source(spark, landing), layout))
+    rejects = streams.rejects(spark, layout)
+    assert rejects.count() == 400
+    assert rejects.select("_metadata.file_path").distinct().count() > 1  # one per task
+
+
 def expected_files(seconds, limit, age):
     files = []
     for offset, second in enumerate(seconds):
