@@ -91,6 +91,8 @@ def test_files_close_when_full_or_old(spark, tmp_path, cuts):
             assert sorted((f.first_offset, f.last_offset, f.records) for f in files if (f.topic, f.partition) == (t, p)) == expected_files(seconds, 10, 60)
     assert all(f"topic={f.topic}/partition={f.partition}/" in f.archive_file for f in files)
     assert sorted(r.value for r in rotation.archived(spark, layout).collect()) == sorted(r[4] for r in records)
+    assert all(r.first_offset in (0, 10, 20, 23) for r in rotation.archived(spark, layout).collect())
+    assert not [f for f in (tmp_path / "job" / "archive").rglob("first_offset=*") if f.is_dir()]  # no folder per file
 
 
 def test_a_minute_of_small_batches_gives_one_file(spark, tmp_path):
