@@ -115,6 +115,20 @@ EDGE_MESSAGES = [
     "{}",
     '{"sequence": 1',
     '{"a": 1}],[{"b": 1}',
+    '{"a": 1} {"b": 1}',
+    '{"a": "}"}',
+    '{"a": {"b": [1]}}',
+    '{"a": [1}',
+    '{"a": 1]}',
+    '{"sequence": 1,}',
+    '{"sequence": 1 "a"}',
+    '}',
+    '\n {"a": "}"}\t\r\n',
+    '{"timestamp": 20250101}',
+    '{"timestamp": ""}',
+    '{"timestamp": ["2025-01-01T00:00:00Z"]}',
+    '{"ingested_at": {"2025-01-01T00:00:00Z": 1}}',
+    '{"timestamp": true, "ingested_at": null}',
     None,
 ]
 
@@ -166,3 +180,11 @@ def test_typed_values_keep_what_was_sent(spark):
     assert row["is_anomaly"] is False
     assert row["anomaly_types"] == ["x"]
     assert row["ph_sol"] is None
+
+
+def test_ordinary_messages_are_parsed_once(spark):
+    # Instants are read as text, and the probes for trailing text stand in the branch for other messages.
+    records = spark.createDataFrame([("t", 0, 0, None, "{}")], schemas.TOPIC_RECORD)
+    plan = topic.decode_sensor_messages(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"variant_get\(__j#\d+\.(timestamp|ingested_at)", plan)
+    assert re.search(r"CASE WHEN \(instr\(__text#\d+, }\) = length\(__text#\d+\)\) THEN true ELSE", plan)
